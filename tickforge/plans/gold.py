@@ -50,7 +50,7 @@ def refresh_gold(
     bound = lookback_bound(read_gold(spark, gold_location), "trade_date", config.lookback_days)
     rows = within_lookback(read_silver(spark, silver_location, with_date=True), "trade_date", bound)
     bars = gold(rows.drop("trade_date"), config, now)
-    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"])
+    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
 
 
 def backfill_gold(
@@ -65,4 +65,4 @@ def backfill_gold(
     """Recompute the bars of trade dates ``first``..``last`` from silver and merge them into gold."""
     day = F.to_date("event_time_aest")
     rows = silver_rows.where(day.between(F.lit(first), F.lit(last)))
-    return write_upsert(gold(rows, config, now), gold_location, ["daily_summary_pk"], ["trade_date"])
+    return write_upsert(gold(rows, config, now), gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)

@@ -140,7 +140,7 @@ def table_upsert(spark: SparkSession, folder: str, cutoff: _dt.datetime = FIRST_
     bronze = read_bronze(spark, folder)
     write_gold(gold(silver(landed_by(bronze, cutoff))), location)
     updates = gold(silver(landed_after(bronze, cutoff)))
-    write_upsert(updates, location, ["daily_summary_pk"], ["trade_date"])
+    write_upsert(updates, location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True)
     return read_gold(spark, location)
 
 

@@ -95,4 +95,5 @@ def refresh_silver(
     mark = high_water_mark(read_silver(spark, location), "_ingested_at_utc")
     fresh = after_high_water_mark(bronze, "_ingested_at", mark)
     updates = with_trade_date(silver(fresh, config))
-    return write_upsert(updates, location, ["primary_key"], ["trade_date"])
+    # One row per (message, currency) after the dedup, so keys are unique by construction.
+    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False)

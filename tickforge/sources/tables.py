@@ -59,8 +59,11 @@ def overwrite_table(df: DataFrame, location: str, partition_by: Sequence[str] =
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that occur more than once in ``df``."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
+    """Non-null keys that occur more than once in ``df`` (a null key never matches, so it may repeat)."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.where(present).groupBy(*keys).count().where(F.col("count") > 1)
 
 
 def require_unique_keys(updates: DataFrame, keys: Sequence[str]) -> None:
@@ -96,6 +99,8 @@ def write_upsert(
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
     keep_newer: str | None = None,
+    key_fixes_partition: bool = False,
+    check_unique: bool = True,
 ) -> list[tuple]:
     """Merge ``updates`` into the table at ``location`` on the unique ``keys``.
 
@@ -104,13 +109,25 @@ def write_upsert(
     later than the update's.  An update set with a repeated key is refused
     before anything is written.  Only the partitions holding updated or
     replaced rows are rewritten; a key that moves partition leaves no copy
-    behind.  Returns the rewritten partition values.
+    behind.  When ``key_fixes_partition`` is set (the partition columns are
+    part of the key), the scan for stored rows of updated keys is skipped.
+    ``check_unique=False`` skips the duplicate-key check for update sets that
+    are unique by construction (a grouped or deduplicated result).  The update
+    set is staged once before anything is written; if a merge fails, running
+    it again with the same updates repairs the table, since replacing rows by
+    key is idempotent.  Returns the rewritten partition values.
     """
     spark = updates.sparkSession
     keys, parts = list(keys), list(partition_by)
-    require_unique_keys(updates, keys)
+    staging = _staging_path(spark, location)
+    # Materialise the update set once; every later step reads the staged rows.
+    updates.write.mode("overwrite").parquet(staging + "/updates")
+    updates = spark.read.parquet(staging + "/updates")
+    if check_unique:
+        require_unique_keys(updates, keys)
     if not table_exists(spark, location):
         overwrite_table(updates, location, parts)
+        delete_own_path(spark, staging)
         return []
     target = spark.read.parquet(location)
     updates = updates.select(*target.columns)
@@ -121,26 +138,41 @@ def write_upsert(
             .where(F.col("_stored_at").isNull() | (F.col(keep_newer) >= F.col("_stored_at")))
             .select(*target.columns)
         )
-    staging = _staging_path(spark, location)
     affected: list[tuple] = []
     if parts:
-        touched = target.join(updates.select(*keys), keys, "left_semi").select(*parts)
-        affected = [tuple(r) for r in updates.select(*parts).union(touched).distinct().collect()]
+        sides = updates.select(*parts, F.lit(True).alias("_has_update"))
+        if not key_fixes_partition:
+            touched = target.join(updates.select(*keys), keys, "left_semi")
+            sides = sides.unionByName(touched.select(*parts, F.lit(False).alias("_has_update")))
+        found = sides.groupBy(*parts).agg(F.max("_has_update").alias("_has_update")).collect()
+        affected = [tuple(r[p] for p in parts) for r in found]
         if not affected:
+            delete_own_path(spark, staging)
             return []
+        # Only a partition that holds replaced rows but receives no update can end up empty.
+        at_risk = {tuple(r[p] for p in parts) for r in found if not r["_has_update"]}
         base = target.where(_partition_filter(parts, affected))
-        merge_rows(base, updates, keys).write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-        if present >= set(affected):
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                *parts
-            ).parquet(location)
+        emptied = False
+        if at_risk:
+            kept = (
+                base.where(_partition_filter(parts, sorted(at_risk, key=str)))
+                .join(updates.select(*keys), keys, "left_anti")
+                .select(*parts)
+                .distinct()
+                .collect()
+            )
+            emptied = not at_risk <= {tuple(r) for r in kept}
+        if not emptied:
+            # Dynamic overwrite stages its output and swaps whole partitions at
+            # commit, so the affected partitions can be read by the same job.
+            merge_rows(base, updates, keys).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(*parts).parquet(location)
             delete_own_path(spark, staging)
             return affected
     # Unpartitioned table, or a partition would become empty: rewrite the whole table.
-    merge_rows(target, updates, keys).write.mode("overwrite").parquet(staging)
-    overwrite_table(spark.read.parquet(staging), location, parts)
+    merge_rows(target, updates, keys).write.mode("overwrite").parquet(staging + "/merged")
+    overwrite_table(spark.read.parquet(staging + "/merged"), location, parts)
     delete_own_path(spark, staging)
     return affected
 

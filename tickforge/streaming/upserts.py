@@ -74,7 +74,7 @@ class GoldMaintainer:
         rows = rows.where(in_dates)
         rows = rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
         bars = gold(rows.drop("trade_date"), self.config, now)
-        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"])
+        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
         groups.unpersist()
         updates.unpersist()
 
