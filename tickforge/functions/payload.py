@@ -10,7 +10,7 @@ doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields of a tick inside the payload's ``data`` object, with their SQL types.
@@ -95,11 +95,33 @@ def parse_tick(raw: Column) -> Column:
     """Payload text -> ``struct<data: struct<asset, price_aud, ..., source_timestamp>>``.
 
     Missing, null or wrongly typed fields are null; extra keys are ignored;
-    bad input gives a null ``data`` and never an error.
+    bad input gives a null ``data`` and never an error.  This single
+    expression refers to the parse several times; on large inputs prefer
+    :func:`with_parsed_tick`, which parses once per row.
     """
     return F.struct(typed_tick(tick_variants(raw)["data"]).alias("data"))
 
 
+def with_tick_variants(df: DataFrame, raw, name: str = "_tick") -> DataFrame:
+    """Add the variant parse of a payload as its own column (one ``from_json`` per row).
+
+    Expressions that read several fields of the parse must read this column:
+    inside conditional expressions Spark does not share a repeated
+    ``from_json``, so referring to the parse directly would re-parse the
+    payload for every field.
+    """
+    from tickforge.operators.partitioning import spread_small_input
+
+    raw_col = F.col(raw) if isinstance(raw, str) else raw
+    return spread_small_input(df).withColumn(name, tick_variants(raw_col))
+
+
+def with_parsed_tick(df: DataFrame, raw, keep, name: str = "parsed") -> DataFrame:
+    """``keep`` columns plus the typed ``struct<data: ...>`` parse of ``raw``, parsed once per row."""
+    staged = with_tick_variants(df.select(*keep, (F.col(raw) if isinstance(raw, str) else raw).alias("_raw")), "_raw")
+    return staged.select(*keep, F.struct(typed_tick(F.col("_tick.data")).alias("data")).alias(name))
+
+
 def parse_json(raw: Column, schema: str) -> Column:
     """Permissive ``from_json``: bad input gives nulls, never an error."""
     return F.from_json(raw, schema)

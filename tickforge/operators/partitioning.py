@@ -1,0 +1,22 @@
+"""Parallelism for small inputs.
+
+A Parquet file splits only at row-group boundaries, so a small table stored
+as one row group scans in a single task.  Before CPU-heavy per-row work
+(JSON parsing), such an input is spread round-robin over the session's
+cores.  Large inputs already arrive in many splits and are left alone, so
+no shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer than half as many partitions."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df

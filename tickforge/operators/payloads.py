@@ -17,7 +17,7 @@ rare rows that need it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.payload import (
@@ -26,7 +26,7 @@ from tickforge.functions.payload import (
     is_json_number,
     is_json_object_text,
     is_json_string,
-    tick_variants,
+    with_tick_variants,
 )
 from tickforge.functions.timefn import valid_epoch_seconds
 
@@ -45,11 +45,13 @@ def _bad_fields(data: Column) -> Column:
     return bad | ~ts_ok
 
 
-def payload_reason(raw: Column, valid_utf8: Column | None = None) -> Column:
-    """Reason a payload is not a usable tick, or null when it is usable."""
-    p = tick_variants(raw)
-    data = p["data"]
-    smoke = p["smoke_test"]
+def payload_reason(parsed: Column, raw: Column, valid_utf8: Column | None = None) -> Column:
+    """Reason a payload is not a usable tick, or null when it is usable.
+
+    ``parsed`` is the column added by :func:`with_tick_variants` for ``raw``.
+    """
+    data = parsed["data"]
+    smoke = parsed["smoke_test"]
     has_object = data.isNotNull() | smoke.isNotNull()
     malformed = ~has_object & ~is_json_object_text(raw)
     reason = F.when(raw.isNull(), "malformed")
@@ -62,3 +64,10 @@ def payload_reason(raw: Column, valid_utf8: Column | None = None) -> Column:
         .when(data.isNull(), "no_data")
         .when(_bad_fields(data), "bad_field")
     )
+
+
+def with_payload_reason(df: DataFrame, raw: str, name: str = "reason", check_utf8: bool = False) -> DataFrame:
+    """Add the payload's failure reason (null when usable), parsing each payload once."""
+    staged = with_tick_variants(df, F.col(raw), "_tick")
+    valid = F.is_valid_utf8(F.col(raw)) if check_utf8 else None
+    return staged.withColumn(name, payload_reason(F.col("_tick"), F.col(raw), valid)).drop("_tick")

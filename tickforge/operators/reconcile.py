@@ -16,9 +16,9 @@ def probe_arrivals(bronze: DataFrame) -> DataFrame:
     Unparseable rows and rows without a string id are ignored.  Grouped by
     id with map-side partial aggregation.
     """
-    pid = json_string(F.from_json("raw_payload", "struct<id: variant>")["id"])
+    staged = bronze.select(F.from_json("raw_payload", "struct<id: variant>").alias("_p"), "_ingested_at")
     return (
-        bronze.select(pid.alias("id"), "_ingested_at")
+        staged.select(json_string(F.col("_p.id")).alias("id"), "_ingested_at")
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("_ingested_at").alias("first_received_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
-from tickforge.functions.payload import TICK_FIELDS, parse_tick, tick_variants, json_string
+from tickforge.functions.payload import TICK_FIELDS, json_double, json_string, with_parsed_tick
 from tickforge.functions.timefn import audit_time, from_epoch, iso_utc_text
 
 
@@ -58,11 +58,9 @@ def currency_groups(config: FeedConfig = DEFAULT_CONFIG) -> list[tuple[str, list
 
 def parsed_ticks(bronze: DataFrame, ingested_col: str = "_ingested_at") -> DataFrame:
     """Bronze rows with their payload parsed: message_id, _ingested_at_utc and the tick fields."""
-    return bronze.select(
-        "message_id",
-        F.col(ingested_col).alias("_ingested_at_utc"),
-        parse_tick(F.col("raw_payload")).alias("parsed"),
-    ).select("message_id", "_ingested_at_utc", *[f"parsed.data.{n}" for n, _ in TICK_FIELDS])
+    rows = bronze.select("message_id", F.col(ingested_col).alias("_ingested_at_utc"), "raw_payload")
+    parsed = with_parsed_tick(rows, "raw_payload", ["message_id", "_ingested_at_utc"])
+    return parsed.select("message_id", "_ingested_at_utc", *[f"parsed.data.{n}" for n, _ in TICK_FIELDS])
 
 
 def envelope(
@@ -96,17 +94,23 @@ def preview(messages: DataFrame, n: int | None = None) -> DataFrame:
         ids = ids.orderBy("publishTimestampInMillis", "messageId").limit(n)
         messages = messages.join(ids.select("messageId"), "messageId", "left_semi")
     one = messages.dropDuplicates(["messageId"])
-    text = F.col("payload").cast("string")
-    parsed = F.from_json(text, "struct<metadata: struct<ingested_at: variant>>")
-    tick = tick_variants(text)["data"]
-    price = parse_tick(text)["data"]["price_aud"]
-    out = one.select(
+    schema = "struct<metadata: struct<ingested_at: variant>, data: struct<asset: variant, price_aud: variant>>"
+    staged = one.select(
+        "messageId", "publishTimestampInMillis", F.from_json(F.col("payload").cast("string"), schema).alias("_p")
+    )
+    fields = staged.select(
+        "messageId",
+        "publishTimestampInMillis",
+        json_string(F.col("_p.data.asset")).alias("_asset"),
+        json_double(F.col("_p.data.price_aud")).alias("_price"),
+        json_string(F.col("_p.metadata.ingested_at")).alias("ingested_at"),
+    )
+    price = F.col("_price")
+    finite = ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
+    return fields.select(
         "messageId",
         "publishTimestampInMillis",
-        F.upper(json_string(tick["asset"])).alias("asset"),
-        F.when(~F.isnan(price) & (F.abs(price) < F.lit(float("inf"))), F.format_number(price, 2)).alias(
-            "price_aud"
-        ),
-        json_string(parsed["metadata"]["ingested_at"]).alias("ingested_at"),
+        F.upper("_asset").alias("asset"),
+        F.when(finite, F.format_number(price, 2)).alias("price_aud"),
+        "ingested_at",
     )
-    return out

@@ -7,12 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.payload import json_string, parse_tick
+from tickforge.functions.payload import json_string, with_parsed_tick
 from tickforge.functions.timefn import valid_epoch_seconds
 from tickforge.operators import audits
 from tickforge.operators import quality as q
 from tickforge.operators.dedup import dedup_latest
-from tickforge.operators.payloads import payload_reason
+from tickforge.operators.payloads import with_payload_reason
 from tickforge.operators.reconcile import probe_arrivals, reconcile
 from tickforge.plans.silver import latest_ticks
 from tickforge.sources.feed import BRONZE_COLUMNS, read_bronze, read_feed_table
@@ -71,12 +71,12 @@ def quarantine(bronze: DataFrame) -> DataFrame:
     The payload text travels through the shuffle only for failing rows, so
     the dedup exchange stays small.
     """
-    reason = payload_reason(F.col("raw_payload"))
-    rows = bronze.select(
+    flagged = with_payload_reason(bronze.select("message_id", "_ingested_at", "raw_payload"), "raw_payload")
+    rows = flagged.select(
         "message_id",
         "_ingested_at",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("raw_payload")).alias("raw_payload"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("raw_payload")).alias("raw_payload"),
     )
     latest = dedup_latest(rows, ["message_id"], ["_ingested_at"], tie_break=["reason", "raw_payload"])
     return latest.where(F.col("reason").isNotNull()).select("message_id", "reason", "raw_payload", "_ingested_at")
@@ -89,10 +89,13 @@ def bad_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, location, ["message_id", "reason", "raw_payload", "_ingested_at"])
 
 
-def producer_environment(raw_payload) -> F.Column:
-    """``metadata.environment`` when it is a non-empty string, else 'unknown'."""
-    env = json_string(F.from_json(raw_payload, "struct<metadata: struct<environment: variant>>")["metadata"]["environment"])
-    return F.when(F.length(env) > 0, env).otherwise(F.lit("unknown"))
+def with_producer_environment(bronze: DataFrame) -> DataFrame:
+    """Add ``environment``: ``metadata.environment`` when it is a non-empty string, else 'unknown'."""
+    schema = "struct<metadata: struct<environment: variant>>"
+    staged = bronze.withColumn("_p", F.from_json("raw_payload", schema))
+    staged = staged.withColumn("_env", json_string(F.col("_p.metadata.environment"))).drop("_p")
+    env = F.when(F.length("_env") > 0, F.col("_env")).otherwise(F.lit("unknown"))
+    return staged.withColumn("environment", env).drop("_env")
 
 
 def environment_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +105,7 @@ def environment_routing(spark: SparkSession, folder: str) -> DataFrame:
     environment's folder is its own table.
     """
     location = new_workspace(spark, "environment_routing") + "/bronze"
-    routed = read_bronze(spark, folder).withColumn("environment", producer_environment(F.col("raw_payload")))
+    routed = with_producer_environment(read_bronze(spark, folder))
     overwrite_table(routed, location, ["environment"])
     return read_table(spark, location, ["environment", *BRONZE_COLUMNS])
 
@@ -131,8 +134,9 @@ def freshness_history(
 
 def first_landings(bronze: DataFrame) -> DataFrame:
     """One row per message with a valid quote time: source_timestamp and first landing time."""
-    ts = parse_tick(F.col("raw_payload"))["data"]["source_timestamp"]
-    rows = bronze.select("message_id", "_ingested_at", F.when(valid_epoch_seconds(ts), ts).alias("source_timestamp"))
+    parsed = with_parsed_tick(bronze, "raw_payload", ["message_id", "_ingested_at"])
+    ts = F.col("parsed.data.source_timestamp")
+    rows = parsed.select("message_id", "_ingested_at", F.when(valid_epoch_seconds(ts), ts).alias("source_timestamp"))
     per_message = rows.groupBy("message_id").agg(
         F.max("source_timestamp").alias("source_timestamp"), F.min("_ingested_at").alias("first_ingested_at")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG
-from tickforge.functions.payload import TICK_FIELDS, encode_json, parse_tick
+from tickforge.functions.payload import TICK_FIELDS, encode_json, with_parsed_tick
 from tickforge.functions.timefn import audit_time, from_epoch, to_local, trade_date, valid_epoch_seconds
 from tickforge.operators import quality as q
 from tickforge.operators.dedup import dedup_latest
@@ -44,8 +44,7 @@ def dedup_latest_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row with its payload parsed into the typed tick struct."""
-    bronze = read_bronze(spark, folder)
-    return bronze.select("message_id", "_ingested_at", parse_tick(F.col("raw_payload")).alias("parsed"))
+    return with_parsed_tick(read_bronze(spark, folder), "raw_payload", ["message_id", "_ingested_at"])
 
 
 def flatten_tick(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators.payloads import payload_reason
+from tickforge.operators.payloads import with_payload_reason
 from tickforge.sources.messages import read_messages
 
 
@@ -16,11 +16,9 @@ def payload_alerts(messages: DataFrame) -> DataFrame:
     enter the deduplication state, which keeps it to the bad fraction of the
     feed.
     """
-    text = F.col("payload").cast("string")
-    reason = payload_reason(text, F.is_valid_utf8(text))
-    failing = messages.select("messageId", reason.alias("reason"), "publishTimestampInMillis").where(
-        F.col("reason").isNotNull()
-    )
+    text = messages.select("messageId", "publishTimestampInMillis", F.col("payload").cast("string").alias("_text"))
+    flagged = with_payload_reason(text, "_text", "reason", check_utf8=True)
+    failing = flagged.where(F.col("reason").isNotNull()).select("messageId", "reason", "publishTimestampInMillis")
     return failing.dropDuplicates(["messageId"])
 
 
