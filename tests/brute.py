@@ -108,3 +108,32 @@ def gold(silver_rows):
             "tick_count": sum(1 for r in rows if r["message_id"] is not None),
         })
     return out
+
+
+def reason(raw, check_utf8_bytes=None):
+    """Failure reason of a payload text, or None when it is a usable tick."""
+    if check_utf8_bytes is not None:
+        try:
+            raw = check_utf8_bytes.decode("utf-8")
+        except UnicodeDecodeError:
+            return "malformed"
+    try:
+        obj = json.loads(raw)
+    except (ValueError, TypeError):
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    if "smoke_test" in obj:
+        return "smoke_probe"
+    d = obj.get("data")
+    if not isinstance(d, dict):
+        return "no_data"
+    if not isinstance(d.get("asset"), str):
+        return "bad_field"
+    for f in ("price_aud", "price_usd", "volume_aud", "volume_usd"):
+        if _number(d.get(f)) is None:
+            return "bad_field"
+    ts = d.get("source_timestamp")
+    if not isinstance(ts, int) or isinstance(ts, bool) or not (MIN_S <= ts <= MAX_S):
+        return "bad_field"
+    return None
