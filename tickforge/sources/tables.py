@@ -50,9 +50,20 @@ def read_table(spark: SparkSession, location: str, columns: Sequence[str] | None
     return df.select(*columns) if columns else df
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition folder.  The
+    rebalance hint lets adaptive execution split a hot partition value over
+    several tasks and merge small ones, so one busy trade date neither lands
+    in a single task nor leaves thousands of tiny files.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace the table at ``location`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
@@ -165,7 +176,7 @@ def write_upsert(
         if not emptied:
             # Dynamic overwrite stages its output and swaps whole partitions at
             # commit, so the affected partitions can be read by the same job.
-            merge_rows(base, updates, keys).write.mode("overwrite").option(
+            clustered(merge_rows(base, updates, keys), parts).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy(*parts).parquet(location)
             delete_own_path(spark, staging)
