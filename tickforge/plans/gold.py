@@ -47,10 +47,15 @@ def refresh_gold(
     if full or not table_exists(spark, gold_location):
         write_gold(gold(read_silver(spark, silver_location), config, now), gold_location)
         return []
-    bound = lookback_bound(read_gold(spark, gold_location), "trade_date", config.lookback_days)
+    stored = spark.read.parquet(gold_location)
+    bound = lookback_bound(stored, "trade_date", config.lookback_days)
     rows = within_lookback(read_silver(spark, silver_location, with_date=True), "trade_date", bound)
     bars = gold(rows.drop("trade_date"), config, now)
-    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
+    # One bar per group key, so the update set is unique by construction; every
+    # recomputed bar, and every stored bar it replaces, is dated on or after the bound.
+    scope = F.col("trade_date") >= F.lit(bound) if bound is not None else F.lit(True)
+    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
+                        check_unique=False, target=stored, scope=scope)
 
 
 def backfill_gold(

@@ -92,8 +92,9 @@ def refresh_silver(
     if full or not table_exists(spark, location):
         write_silver(silver(bronze, config), location)
         return []
-    mark = high_water_mark(read_silver(spark, location), "_ingested_at_utc")
+    stored = spark.read.parquet(location)
+    mark = high_water_mark(stored, "_ingested_at_utc")
     fresh = after_high_water_mark(bronze, "_ingested_at", mark)
     updates = with_trade_date(silver(fresh, config))
     # One row per (message, currency) after the dedup, so keys are unique by construction.
-    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False)
+    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False, target=stored)

@@ -112,6 +112,8 @@ def write_upsert(
     keep_newer: str | None = None,
     key_fixes_partition: bool = False,
     check_unique: bool = True,
+    target: DataFrame | None = None,
+    scope: Column | None = None,
 ) -> list[tuple]:
     """Merge ``updates`` into the table at ``location`` on the unique ``keys``.
 
@@ -126,7 +128,9 @@ def write_upsert(
     are unique by construction (a grouped or deduplicated result).  The update
     set is staged once before anything is written; if a merge fails, running
     it again with the same updates repairs the table, since replacing rows by
-    key is idempotent.  Returns the rewritten partition values.
+    key is idempotent.  ``target`` may pass an already opened DataFrame of
+    the stored table to save another listing.  Returns the rewritten
+    partition values.
     """
     spark = updates.sparkSession
     keys, parts = list(keys), list(partition_by)
@@ -136,11 +140,12 @@ def write_upsert(
     updates = spark.read.parquet(staging + "/updates")
     if check_unique:
         require_unique_keys(updates, keys)
-    if not table_exists(spark, location):
-        overwrite_table(updates, location, parts)
-        delete_own_path(spark, staging)
-        return []
-    target = spark.read.parquet(location)
+    if target is None:
+        if not table_exists(spark, location):
+            overwrite_table(updates, location, parts)
+            delete_own_path(spark, staging)
+            return []
+        target = spark.read.parquet(location)
     updates = updates.select(*target.columns)
     if keep_newer:
         stored = target.select(*keys, F.col(keep_newer).alias("_stored_at"))
