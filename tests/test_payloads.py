@@ -67,12 +67,20 @@ def bronze_jobs_alerts(spark, folder):
     return out
 
 
-def test_batch_summary_bad_rows(spark, sf001):
+def test_batch_summary_matches_brute_force(spark, sf001):
     rows = [r.asDict() for r in read_bronze(spark, sf001).collect()]
-    bad = {}
+    first = {}
     for r in rows:
-        if brute.reason(r["raw_payload"]):
-            bad[r["_ingested_at"]] = bad.get(r["_ingested_at"], 0) + 1
-    got = bronze_jobs.ingest_batch_summary(spark, sf001).collect()
-    assert sum(r.rows for r in got) == len(rows)
-    assert {r._ingested_at: r.bad_rows for r in got if r.bad_rows} == bad
+        first[r["message_id"]] = min(first.get(r["message_id"], r["_ingested_at"]), r["_ingested_at"])
+    expected = {}
+    for r in rows:
+        n, ids, redo, bad, lo, hi = expected.get(r["_ingested_at"], (0, set(), 0, 0, None, None))
+        pub = r["source_published_at"]
+        expected[r["_ingested_at"]] = (
+            n + 1, ids | {r["message_id"]}, redo + (r["_ingested_at"] > first[r["message_id"]]),
+            bad + bool(brute.reason(r["raw_payload"])), min(lo, pub) if lo else pub, max(hi, pub) if hi else pub,
+        )
+    expected = {k: (n, len(ids), redo, bad, lo, hi) for k, (n, ids, redo, bad, lo, hi) in expected.items()}
+    got = {r._ingested_at: (r.rows, r.distinct_messages, r.redelivered_rows, r.bad_rows, r.min_published_at,
+                            r.max_published_at) for r in bronze_jobs.ingest_batch_summary(spark, sf001).collect()}
+    assert got == expected
