@@ -17,6 +17,7 @@ CASES = [
     ("bronze_source_tests", bronze_jobs.bronze_source_tests, bronze_jobs.BRONZE_SOURCE_TESTS_SQL),
     ("freshness_history", bronze_jobs.freshness_history, bronze_jobs.HOURLY_FRESHNESS_SQL),
     ("table_scan", bronze_jobs.table_scan, bronze_jobs.BRONZE_ROWS_SQL),
+    ("smoke_round_trip", bronze_jobs.smoke_round_trip, bronze_jobs.PROBE_DELIVERY_SQL),
     ("dedup_latest", silver_jobs.dedup_latest_copies, silver_jobs.LATEST_BRONZE_COPIES_SQL),
     ("message_stream_scan", stream_jobs.message_stream_scan, stream_jobs.QUEUE_ROWS_SQL),
 ]

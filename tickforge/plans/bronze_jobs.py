@@ -233,3 +233,18 @@ FROM h
 BRONZE_ROWS_SQL = """
 SELECT message_id, raw_payload, source_published_at, _ingested_at FROM bronze_prices
 """
+
+PROBE_DELIVERY_SQL = """
+WITH r AS (
+  SELECT CASE WHEN json_valid(raw_payload) AND json_type(raw_payload) = 'OBJECT'
+              AND json_type(raw_payload, '$.id') = 'VARCHAR'
+              THEN json_extract_string(raw_payload, '$.id') END AS id,
+         _ingested_at
+  FROM bronze_prices
+),
+a AS (SELECT id, count(*) AS copies, min(_ingested_at) AS first_received_at FROM r WHERE id IS NOT NULL GROUP BY id)
+SELECT p.probe_id, p.sent_at, a.first_received_at, CAST(coalesce(a.copies, 0) AS BIGINT) AS copies,
+       CASE WHEN a.first_received_at IS NULL THEN 'missing'
+            WHEN a.first_received_at <= p.sent_at + INTERVAL 2 HOUR THEN 'delivered' ELSE 'late' END AS status
+FROM smoke_probes p LEFT JOIN a ON a.id = p.probe_id
+"""
