@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from tests import brute
 from tickforge.operators.payloads import with_payload_reason
 from tickforge.plans import bronze_jobs
 from tickforge.sources.feed import read_bronze, read_queue
-from tickforge.streaming.alerts import payload_alerts
 
 
 @pytest.mark.parametrize("feed", ["sf0.01", "odd"])

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tests import brute
 from tickforge.operators import quality as q
 from tickforge.plans import bronze_jobs, gold_jobs, silver_jobs

@@ -19,6 +19,7 @@ CASES = [
     ("table_scan", bronze_jobs.table_scan, bronze_jobs.BRONZE_ROWS_SQL),
     ("smoke_round_trip", bronze_jobs.smoke_round_trip, bronze_jobs.PROBE_DELIVERY_SQL),
     ("dedup_latest", silver_jobs.dedup_latest_copies, silver_jobs.LATEST_BRONZE_COPIES_SQL),
+    ("high_water_mark_filter", silver_jobs.high_water_mark_filter, silver_jobs.AFTER_HIGH_WATER_MARK_SQL),
     ("message_stream_scan", stream_jobs.message_stream_scan, stream_jobs.QUEUE_ROWS_SQL),
 ]
 

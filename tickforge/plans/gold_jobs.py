@@ -17,13 +17,13 @@ from tickforge.functions.keys import surrogate_key
 from tickforge.functions.timefn import instant_to_local, timestamp_literal, trade_date
 from tickforge.operators import quality as q
 from tickforge.operators.audits import gold_drift, missing_bar_days as find_missing_days
-from tickforge.operators.bars import GOLD_COLUMNS, daily_bars, ohlc
+from tickforge.operators.bars import ohlc
 from tickforge.operators.incremental import lookback_bound, within_lookback
 from tickforge.plans.gold import backfill_gold, gold, read_gold, refresh_gold, write_gold
-from tickforge.plans.silver import latest_ticks, read_silver, refresh_silver, silver, silver_from_ticks, write_silver
+from tickforge.plans.silver import latest_ticks, refresh_silver, silver, silver_from_ticks
 from tickforge.sources.feed import read_bronze
 from tickforge.sources.storage import new_workspace
-from tickforge.sources.tables import overwrite_table, write_upsert
+from tickforge.sources.tables import write_upsert
 
 # Landing time that splits the feed into an earlier build and a later refresh.
 FIRST_RUN_CUTOFF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)

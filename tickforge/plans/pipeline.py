@@ -11,7 +11,6 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
 from tickforge.operators import quality as q

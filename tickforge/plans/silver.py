@@ -11,7 +11,6 @@ gold lookback prunes on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
 from tickforge.functions.keys import concat_key

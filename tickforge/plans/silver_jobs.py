@@ -148,3 +148,13 @@ SELECT message_id, raw_payload, source_published_at, _ingested_at
 FROM bronze_prices
 QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY _ingested_at DESC, raw_payload DESC) = 1
 """
+
+# The stored silver's newest landing time is the newest bronze landing at or
+# before the first run's cutoff, since the newest row always survives the dedup.
+AFTER_HIGH_WATER_MARK_SQL = """
+SELECT message_id, raw_payload, source_published_at, _ingested_at
+FROM bronze_prices
+WHERE _ingested_at > (
+  SELECT max(_ingested_at) FROM bronze_prices WHERE _ingested_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+)
+"""
