@@ -96,3 +96,27 @@ def nightly_build(
 QUEUE_ROWS_SQL = """
 SELECT messageId, payload, publishTimestampInMillis FROM queue_messages
 """
+
+
+def snapshot_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured API responses read as a file stream, one row per captured watch-list asset.
+
+    The same scan as ``snapshot_scan`` (metric text exactly as written) in
+    streaming form, so captures landing in a folder feed downstream steps
+    continuously; drains what is there, then stops.
+    """
+    from tickforge.config import DEFAULT_CONFIG
+    from tickforge.plans.feed_jobs import SNAPSHOT_SCHEMA
+    from tickforge.sources.snapshots import read_snapshots
+
+    base = new_workspace(spark, "snapshot_stream_scan")
+    captures = spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(stream_path(folder, "api_snapshots"))
+    query = (
+        read_snapshots(captures, DEFAULT_CONFIG.assets, ("aud", "usd"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", base + "/checkpoint")
+        .trigger(availableNow=True)
+        .start(base + "/scanned")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(base + "/scanned").select("snapshot_id", "captured_at", "asset", "metrics")
