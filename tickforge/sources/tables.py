@@ -10,6 +10,7 @@ Spark cannot overwrite a folder it is reading.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -100,8 +101,9 @@ def _partition_filter(parts: Sequence[str], values: list[tuple]) -> Column:
 
 
 def _staging_path(spark: SparkSession, location: str) -> str:
+    """A fresh staging folder for one merge into ``location`` (removed when the merge completes)."""
     tag = hashlib.sha1(location.encode()).hexdigest()[:16]
-    return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}"
+    return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}/{uuid.uuid4().hex}"
 
 
 def write_upsert(
