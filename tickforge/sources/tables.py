@@ -91,6 +91,13 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _partition_filter(parts: Sequence[str], values: list[tuple]) -> Column:
+    """Predicate selecting the given partition values (null-safe), for partition pruning."""
+    if len(parts) == 1:
+        known = [v[0] for v in values if v[0] is not None]
+        cond = F.col(parts[0]).isin(known) if known else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(parts[0]).isNull()
+        return cond
     cond = F.lit(False)
     for row in values:
         term = F.lit(True)
