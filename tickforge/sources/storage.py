@@ -56,6 +56,8 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     """True when ``location`` holds a readable Parquet table (possibly with no rows)."""
     if not path_exists(spark, location):
         return False
+    if path_exists(spark, location.rstrip("/") + "/_SUCCESS"):
+        return True
     try:
         spark.read.parquet(location).schema
     except AnalysisException:
