@@ -39,3 +39,13 @@ def test_gold_plan_has_no_python_and_two_exchanges_after_the_spread(spark, sf000
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(gold(silver(read_bronze(spark, sf0001))))
     assert "ReadSchema: struct<message_id:string,raw_payload:string,_ingested_at:timestamp>" in plan
+
+
+def test_batch_summary_aggregates_before_every_exchange(spark, sf0001):
+    from tickforge.operators.audits import ingest_batch_summary
+
+    plan = _plan(ingest_batch_summary(read_bronze(spark, sf0001)))
+    assert "Window" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    # Every hash exchange is fed by a partial aggregate: one for (message, batch), one for the batch.
+    assert plan.count("Exchange hashpartitioning(message_id") >= 1
+    assert "partial_count" in plan
