@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tickforge.sources import tables
 from tickforge.sources.tables import DuplicateKeyError, TableCatalog, overwrite_table, read_table, write_upsert
 
 
@@ -66,3 +67,33 @@ def test_upsert_unpartitioned_and_first_write(spark, scratch):
     write_upsert(spark.createDataFrame([("a", 1)], schema), loc, ["k"])
     write_upsert(spark.createDataFrame([("a", 2), ("b", 3)], schema), loc, ["k"])
     assert sorted(tuple(r) for r in read_table(spark, loc).collect()) == [("a", 2), ("b", 3)]
+
+
+def test_unfinished_merge_is_resumed(spark, scratch):
+    loc = scratch + "/t"
+    schema = "k string, v int, p date"
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    overwrite_table(spark.createDataFrame([("a", 1, d1), ("b", 2, d1)], schema), loc, ["p"])
+    # A run that staged its update set and parameters, then stopped before touching the table.
+    staging = tables._staging_path(spark, loc)
+    spark.createDataFrame([("a", 10, d1), ("c", 3, d2)], schema).write.parquet(staging + "/updates")
+    tables._record_merge(spark, staging, {"keys": ["k"], "partition_by": ["p"], "keep_newer": None,
+                                          "key_fixes_partition": False})
+    assert tables.pending_merges(spark, loc) == [staging]
+    write_upsert(spark.createDataFrame([("b", 20, d1)], schema), loc, ["k"], ["p"])
+    assert _rows(spark, loc) == [("a", 10, str(d1)), ("b", 20, str(d1)), ("c", 3, str(d2))]
+    assert tables.pending_merges(spark, loc) == []
+
+
+def test_full_replace_supersedes_unfinished_merge(spark, scratch):
+    loc = scratch + "/t"
+    schema = "k string, v int, p date"
+    d1 = dt.date(2026, 3, 1)
+    overwrite_table(spark.createDataFrame([("a", 1, d1)], schema), loc, ["p"])
+    staging = tables._staging_path(spark, loc)
+    spark.createDataFrame([("a", 99, d1)], schema).write.parquet(staging + "/updates")
+    tables._record_merge(spark, staging, {"keys": ["k"], "partition_by": ["p"], "keep_newer": None,
+                                          "key_fixes_partition": False})
+    overwrite_table(spark.createDataFrame([("a", 5, d1)], schema), loc, ["p"])
+    write_upsert(spark.createDataFrame([("b", 6, d1)], schema), loc, ["k"], ["p"])
+    assert _rows(spark, loc) == [("a", 5, str(d1)), ("b", 6, str(d1))]

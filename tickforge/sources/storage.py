@@ -69,3 +69,11 @@ def single_file_glob(path: str) -> str:
     """A glob that matches exactly one file, for file-stream sources that need a pattern."""
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -10,6 +10,8 @@ Spark cannot overwrite a folder it is reading.
 from __future__ import annotations
 
 import hashlib
+import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.sources.storage import delete_own_path, table_exists, workspace_root
+from tickforge.sources.storage import delete_own_path, list_folders, path_exists, table_exists, workspace_root
 
 LAYERS = ("bronze", "silver", "gold", "sandbox", "audit")
 ENVIRONMENTS = ("dev", "test", "prd")
@@ -63,11 +65,17 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace the table at ``location`` with the rows of ``df``."""
+    """Create or replace the table at ``location`` with the rows of ``df``.
+
+    A full replace supersedes merges into the table that an earlier run left
+    unfinished; they are marked as applied once the new contents are written.
+    """
     writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
+    for folder in pending_merges(df.sparkSession, location):
+        _mark_applied(df.sparkSession, folder)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,10 +115,54 @@ def _partition_filter(parts: Sequence[str], values: list[tuple]) -> Column:
     return cond
 
 
-def _staging_path(spark: SparkSession, location: str) -> str:
-    """A fresh staging folder for one merge into ``location`` (removed when the merge completes)."""
+def _staging_root(spark: SparkSession, location: str) -> str:
     tag = hashlib.sha1(location.encode()).hexdigest()[:16]
-    return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}/{uuid.uuid4().hex}"
+    return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}"
+
+
+def _staging_path(spark: SparkSession, location: str) -> str:
+    """A fresh staging folder for one merge into ``location``, named so that folders sort by start time."""
+    return f"{_staging_root(spark, location)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def _record_merge(spark: SparkSession, staging: str, params: dict) -> None:
+    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
+        staging + "/params"
+    )
+
+
+def _mark_applied(spark: SparkSession, staging: str) -> None:
+    spark.createDataFrame([("applied",)], "s string").coalesce(1).write.mode("overwrite").text(staging + "/applied")
+
+
+def pending_merges(spark: SparkSession, location: str) -> list[str]:
+    """Staged merges into ``location`` that were recorded but never finished (oldest first)."""
+    root = _staging_root(spark, location)
+    out = []
+    for name in list_folders(spark, root):
+        folder = f"{root}/{name}"
+        if (
+            path_exists(spark, folder + "/updates/_SUCCESS")
+            and path_exists(spark, folder + "/params/_SUCCESS")
+            and not path_exists(spark, folder + "/applied")
+        ):
+            out.append(folder)
+    return out
+
+
+def resume_merges(spark: SparkSession, location: str) -> int:
+    """Finish merges into ``location`` that an earlier run staged but did not complete.
+
+    Each staged update set is merged again (replacing rows by key is
+    idempotent) and then marked as applied; the staged files are left in
+    place.  Returns how many merges were resumed.
+    """
+    pending = pending_merges(spark, location)
+    for folder in pending:
+        params = json.loads(spark.read.text(folder + "/params").first()[0])
+        _merge_staged(spark, spark.read.parquet(folder + "/updates"), location, folder, **params)
+        _mark_applied(spark, folder)
+    return len(pending)
 
 
 def write_upsert(
@@ -134,25 +186,58 @@ def write_upsert(
     behind.  When ``key_fixes_partition`` is set (the partition columns are
     part of the key), the scan for stored rows of updated keys is skipped.
     ``check_unique=False`` skips the duplicate-key check for update sets that
-    are unique by construction (a grouped or deduplicated result).  The update
-    set is staged once before anything is written; if a merge fails, running
-    it again with the same updates repairs the table, since replacing rows by
-    key is idempotent.  ``target`` may pass an already opened DataFrame of
-    the stored table to save another listing.  Returns the rewritten
-    partition values.
+    are unique by construction (a grouped or deduplicated result).
+
+    The update set and the merge parameters are staged before the table is
+    touched.  If a run dies part-way, the next merge into the same table
+    first finishes the staged one (see :func:`resume_merges`).
+
+    ``target`` may pass an already opened DataFrame of the stored table.
+    ``scope`` is a predicate on the partition columns that holds for every
+    updated row and every stored row it replaces (for example
+    ``trade_date >= bound`` when the key fixes the partition); with it, and
+    with ``check_unique=False``, the merge reads only that scope in a single
+    pass.  Returns the rewritten partition values (empty with ``scope``).
     """
     spark = updates.sparkSession
     keys, parts = list(keys), list(partition_by)
+    resume_merges(spark, location)
+    if scope is not None and parts and target is not None and not check_unique:
+        # Recomputing the update set is cheaper than staging it: it is read once.
+        clustered(merge_rows(target.where(scope), updates, keys), parts).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*parts).parquet(location)
+        return []
     staging = _staging_path(spark, location)
     # Materialise the update set once; every later step reads the staged rows.
     updates.write.mode("overwrite").parquet(staging + "/updates")
     updates = spark.read.parquet(staging + "/updates")
     if check_unique:
         require_unique_keys(updates, keys)
+    params = {"keys": keys, "partition_by": parts, "keep_newer": keep_newer,
+              "key_fixes_partition": key_fixes_partition}
+    _record_merge(spark, staging, params)
+    affected = _merge_staged(spark, updates, location, staging, target=target, **params)
+    delete_own_path(spark, staging)
+    return affected
+
+
+def _merge_staged(
+    spark: SparkSession,
+    updates: DataFrame,
+    location: str,
+    staging: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    keep_newer: str | None = None,
+    key_fixes_partition: bool = False,
+    target: DataFrame | None = None,
+) -> list[tuple]:
+    """Merge a staged update set into ``location`` (the body of :func:`write_upsert`)."""
+    keys, parts = list(keys), list(partition_by)
     if target is None:
         if not table_exists(spark, location):
             overwrite_table(updates, location, parts)
-            delete_own_path(spark, staging)
             return []
         target = spark.read.parquet(location)
     updates = updates.select(*target.columns)
@@ -172,7 +257,6 @@ def write_upsert(
         found = sides.groupBy(*parts).agg(F.max("_has_update").alias("_has_update")).collect()
         affected = [tuple(r[p] for p in parts) for r in found]
         if not affected:
-            delete_own_path(spark, staging)
             return []
         # Only a partition that holds replaced rows but receives no update can end up empty.
         at_risk = {tuple(r[p] for p in parts) for r in found if not r["_has_update"]}
@@ -193,12 +277,10 @@ def write_upsert(
             clustered(merge_rows(base, updates, keys), parts).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy(*parts).parquet(location)
-            delete_own_path(spark, staging)
             return affected
     # Unpartitioned table, or a partition would become empty: rewrite the whole table.
     merge_rows(target, updates, keys).write.mode("overwrite").parquet(staging + "/merged")
     overwrite_table(spark.read.parquet(staging + "/merged"), location, parts)
-    delete_own_path(spark, staging)
     return affected
 
 
