@@ -77,3 +77,13 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file, such as a marker or a parameter record."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -19,7 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.sources.storage import delete_own_path, list_folders, path_exists, table_exists, workspace_root
+from tickforge.sources.storage import (
+    delete_own_path,
+    list_folders,
+    path_exists,
+    table_exists,
+    workspace_root,
+    write_small_file,
+)
 
 LAYERS = ("bronze", "silver", "gold", "sandbox", "audit")
 ENVIRONMENTS = ("dev", "test", "prd")
@@ -126,13 +133,11 @@ def _staging_path(spark: SparkSession, location: str) -> str:
 
 
 def _record_merge(spark: SparkSession, staging: str, params: dict) -> None:
-    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
-        staging + "/params"
-    )
+    write_small_file(spark, staging + "/params.json", json.dumps(params))
 
 
 def _mark_applied(spark: SparkSession, staging: str) -> None:
-    spark.createDataFrame([("applied",)], "s string").coalesce(1).write.mode("overwrite").text(staging + "/applied")
+    write_small_file(spark, staging + "/_APPLIED", "")
 
 
 def pending_merges(spark: SparkSession, location: str) -> list[str]:
@@ -143,8 +148,8 @@ def pending_merges(spark: SparkSession, location: str) -> list[str]:
         folder = f"{root}/{name}"
         if (
             path_exists(spark, folder + "/updates/_SUCCESS")
-            and path_exists(spark, folder + "/params/_SUCCESS")
-            and not path_exists(spark, folder + "/applied")
+            and path_exists(spark, folder + "/params.json")
+            and not path_exists(spark, folder + "/_APPLIED")
         ):
             out.append(folder)
     return out
@@ -159,7 +164,7 @@ def resume_merges(spark: SparkSession, location: str) -> int:
     """
     pending = pending_merges(spark, location)
     for folder in pending:
-        params = json.loads(spark.read.text(folder + "/params").first()[0])
+        params = json.loads("".join(r[0] for r in spark.read.text(folder + "/params.json").collect()))
         _merge_staged(spark, spark.read.parquet(folder + "/updates"), location, folder, **params)
         _mark_applied(spark, folder)
     return len(pending)
