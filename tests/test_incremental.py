@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tests import brute
-from tests.compare import assert_same
+from tests.compare import assert_same, same_value
 from tickforge.operators.bars import GOLD_COLUMNS
 from tickforge.plans import gold_jobs, silver_jobs
 from tickforge.plans.silver import SILVER_COLUMNS
@@ -93,3 +93,22 @@ def test_upsert_and_backfill_jobs(spark, sf001):
     assert_same(got, list(repaired.values()), ["daily_summary_pk"], cols)
     got = [r.asDict() for r in gold_jobs.table_overwrite(spark, sf001).collect()]
     assert_same(got, brute.gold(full_silver), ["daily_summary_pk"], cols)
+
+
+def test_rerun_changes_nothing_but_audit_time(spark, sf0001, scratch):
+    from tickforge.plans.gold import read_gold, refresh_gold
+    from tickforge.plans.silver import read_silver, refresh_silver
+
+    bronze = read_bronze(spark, sf0001)
+    silver_loc, gold_loc = scratch + "/silver", scratch + "/gold"
+    refresh_silver(spark, bronze, silver_loc, full=True)
+    refresh_gold(spark, silver_loc, gold_loc, full=True)
+    silver_before = sorted(tuple(r) for r in read_silver(spark, silver_loc).collect())
+    gold_cols = [c for c in GOLD_COLUMNS if c != "_transformed_at_utc"]
+    gold_before = sorted((tuple(r) for r in read_gold(spark, gold_loc).select(*gold_cols).collect()), key=repr)
+    refresh_silver(spark, bronze, silver_loc)
+    refresh_gold(spark, silver_loc, gold_loc)
+    assert sorted(tuple(r) for r in read_silver(spark, silver_loc).collect()) == silver_before
+    gold_after = sorted((tuple(r) for r in read_gold(spark, gold_loc).select(*gold_cols).collect()), key=repr)
+    assert len(gold_after) == len(gold_before)
+    assert all(all(same_value(x, y) for x, y in zip(a, b)) for a, b in zip(gold_after, gold_before))
