@@ -74,7 +74,10 @@ class GoldMaintainer:
         rows = rows.where(in_dates)
         rows = rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
         bars = gold(rows.drop("trade_date"), self.config, now)
-        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
+        stored_gold = spark.read.parquet(self.gold_location) if table_exists(spark, self.gold_location) else None
+        # Bars are unique per key and dated within the touched dates, so the merge reads only those dates.
+        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
+                     check_unique=False, target=stored_gold, scope=in_dates if stored_gold is not None else None)
         groups.unpersist()
         updates.unpersist()
 
