@@ -23,9 +23,9 @@ def workspace_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tickforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # Core settings cannot change at run time; the context's checkpoint folder can.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickforge-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
