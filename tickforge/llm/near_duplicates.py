@@ -159,7 +159,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", *, shingle:
     near = connected_components(keyed.join(shared.select("band", "low"), "band").where("id > low")
                                 .select(F.col("id").alias("a"), F.col("low").alias("b")))
 
-    members = (documents.join(near, documents.id == near.node).drop("node")
+    # The list of candidates grows with the corpus, so the texts are joined to it by a shuffle at any size.
+    members = (documents.join(near.hint("merge"), documents.id == near.node).drop("node")
                .join(distinct.select("id", "bits"), "id"))
     members = stored(members, "neighbourhoods")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
