@@ -36,7 +36,7 @@ from tickforge.llm.words import covered, mix, ranges, split_words, text_bytes, w
 WINDOW = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 #: Text that one bucket holds on average, and that a task packs at once.
-BUCKET_BYTES, PACK_BYTES = 8 << 20, 4 << 20
+BUCKET_BYTES, PACK_BYTES = 4 << 20, 4 << 20
 
 PLACES = "bucket long, hashes binary, ids binary, places binary"
 TEXTS = "bucket long, rows binary, ids binary, sizes binary, texts binary"

@@ -20,6 +20,9 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Bytes whose running sums are held at a time.
+HASHED_AT_ONCE = 1 << 18
+
 _BYTES = np.arange(256)
 SPACES = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
 #: ASCII letters in lower case, digits and everything beyond ASCII make words; the rest separates them.
@@ -82,11 +85,19 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word; ``seed`` 0 or 1 gives independent ones."""
-        codes = _CODES[seed][self.data]
-        codes *= powers(_BASE, len(codes))
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes, out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * powers(_INVERSE, len(codes) + 1)[self.start])
+        out = np.empty(len(self.start), np.uint64)
+        cuts = np.searchsorted(self.start, np.arange(0, len(self.data) + HASHED_AT_ONCE, HASHED_AT_ONCE))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            origin = self.start[a]
+            codes = _CODES[seed][self.data[origin:self.end[b - 1]]]
+            codes *= powers(_BASE, len(codes))
+            sums = np.zeros(len(codes) + 1, np.uint64)
+            np.cumsum(codes, out=sums[1:])
+            start = self.start[a:b] - origin
+            out[a:b] = (sums[self.end[a:b] - origin] - sums[start]) * powers(_INVERSE, len(codes) + 1)[start]
+        return mix(out)
 
     def join(self, i: int, n: int) -> bytes:
         """Words ``i`` to ``i + n - 1``, joined by single spaces."""
