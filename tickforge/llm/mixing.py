@@ -110,8 +110,9 @@ def sample_mixture(documents: DataFrame, columns: list[str], *, key: str = "doc_
                    kept_share: float = KEPT_SHARE) -> DataFrame:
     """For each document ``row``, a struct of its ``columns``, its cell, ``n_words``, ``probability`` and ``taken``.
 
-    ``targets`` may give shares by value for ``source``, ``lang`` and ``topic``; values that it leaves out get none.
-    A dimension without targets gets the flattened shares of the corpus.
+    ``targets`` may give shares by value for ``source``, ``lang`` and ``topic``; values that it leaves out get none, and
+    a dimension that it leaves out follows from the others.  Without ``targets``, all three aim at the flattened shares
+    of the corpus.  Where targets contradict each other, a later dimension prevails.
     """
     targets = targets or {}
     centres = learn_topics(sample_texts(documents.select("text", F.lit(1).alias("any")), "any", TOPIC_ROWS)[0])
@@ -126,6 +127,8 @@ def sample_mixture(documents: DataFrame, columns: list[str], *, key: str = "doc_
     available = np.array([row.n for row in rows], float)
     places, shares = [], []
     for dimension in DIMENSIONS:
+        if targets and dimension not in targets:
+            continue
         values = sorted({row[dimension] for row in rows}, key=lambda v: (v is None, v))
         places.append(np.array([values.index(row[dimension]) for row in rows], np.int64))
         found = np.bincount(places[-1], available, len(values))

@@ -23,7 +23,10 @@ def fold(key: str, folds: int) -> Column:
 def sample_texts(documents: DataFrame, value: str, rows: int) -> tuple[list[str], list]:
     """Up to ``rows`` texts of at most SAMPLE_CHARS characters, with ``value``, in a repeatable random order."""
     usable = documents.where(F.col("text").isNotNull() & F.col(value).isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    taken = usable.select("text", value).orderBy(F.xxhash64("text"), "text", value).limit(rows).toArrow()
+    # Only texts with a low hash are sent on to be sorted: about twice as many as needed, however large the table.
+    share = min(1.0, (2 * rows + 100) / max(1, usable.count()))
+    low = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) <= int(share * (1 << 40))
+    taken = usable.where(low).select("text", value).orderBy(F.xxhash64("text"), "text", value).limit(rows).toArrow()
     return taken.column("text").to_pylist(), taken.column(value).to_pylist()
 
 

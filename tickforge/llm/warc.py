@@ -21,7 +21,6 @@ import struct
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
@@ -37,6 +36,11 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame long, frame_start long, frame_bytes long, record_start long, record_bytes long"
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and the folder's path on it."""
+    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -132,7 +136,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        target, root = open_folder(folder)
         target.create_dir(root, recursive=True)
         names = [part.split()[0] for part in INDEX.split(", ")]
         writer = None
@@ -153,7 +157,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
 def read_record(folder: str, entry) -> tuple[dict[str, str], bytes]:
     """Headers and content of one record, reading only its frame; ``entry`` is its row of the index."""
-    target = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
+    target, _ = open_folder(folder)
     with target.open_input_file(entry.bundle) as source:
         source.seek(entry.frame_start)
         data = zstandard.ZstdDecompressor().decompress(source.read(entry.frame_bytes))
@@ -166,7 +170,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
+        target, _ = open_folder(folder)
         for batch in batches:
             for frame in batch.to_pylist():
                 with target.open_input_file(frame["bundle"]) as source:
