@@ -112,3 +112,19 @@ def test_encode_round_trip(spark):
     r = back.first().p
     assert r.asset == "a" and r.price_aud == 1.5 and math.isnan(r.price_usd) and r.volume_aud is None
     assert r.source_timestamp == 17
+
+
+def test_encoded_ticks_parse_back_with_their_types(spark):
+    df = spark.createDataFrame(
+        [("NaN", 1.5, float("nan"), None, float("inf"), 17), ('x","price_aud":"NaN"', float("-inf"), 1e10, 0.1, float("nan"), None)],
+        "asset string, price_aud double, price_usd double, volume_aud double, volume_usd double, source_timestamp bigint",
+    )
+    texts = df.select(F.concat(F.lit('{"data":'), encode_json(F.struct(*df.columns)).cast("string"), F.lit("}")).alias("t"))
+    back = with_parsed_tick(texts, "t", []).select("parsed.data.*")
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_text_after_the_object_is_refused(spark):
+    good = '{"data": {"asset": "x", "price_aud": NaN}}'
+    texts = spark.createDataFrame([(good,), (good + " x",), (good + good,), (good + "," + good,), (" " + good + "\n",)], "t string")
+    assert [r[0] for r in with_parsed_tick(texts, "t", []).select("parsed.data.asset").collect()] == ["x", None, None, None, "x"]

@@ -28,10 +28,11 @@ def test_lookback_prunes_silver_partitions(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(trade_date" in plan and "2026-04-20" in plan
 
 
-def test_gold_plan_has_no_python_and_two_exchanges_after_the_spread(spark, sf0001):
+def test_gold_plan_has_no_python_and_two_exchanges(spark, sf0001):
     plan = _plan(gold(silver(read_bronze(spark, sf0001))))
     assert "Python" not in plan and "ArrowEval" not in plan
-    # Round-robin spread of a single-split input, then one exchange for the dedup and one for the bars.
+    # One exchange for the dedup and one for the bars; raw payloads are never shuffled.
+    assert "RoundRobin" not in plan
     assert plan.count("Exchange hashpartitioning(message_id") == 1
     assert plan.count("Exchange hashpartitioning(trade_date") == 1
 
@@ -49,3 +50,19 @@ def test_batch_summary_aggregates_before_every_exchange(spark, sf0001):
     # Every hash exchange is fed by a partial aggregate: one for (message, batch), one for the batch.
     assert plan.count("Exchange hashpartitioning(message_id") >= 1
     assert "partial_count" in plan
+
+
+def test_building_a_plan_starts_no_job(spark, sf0001):
+    bronze = read_bronze(spark, sf0001)
+    spark.sparkContext.setJobGroup("plan-only", "build without running")
+    gold(silver(bronze.groupBy(*bronze.columns).count().drop("count")))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")
+    spark.sparkContext.setJobGroup("tests", "")
+    assert not jobs
+
+
+def test_lookback_from_a_date_after_9999(spark):
+    from tickforge.operators.incremental import lookback_bound
+
+    dated = spark.sql("select date_add(date'9999-12-31', 1) as d union all select date'9999-12-30'")
+    assert within_lookback(dated, "d", lookback_bound(dated, "d", 1)).count() == 1

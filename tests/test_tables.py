@@ -69,31 +69,66 @@ def test_upsert_unpartitioned_and_first_write(spark, scratch):
     assert sorted(tuple(r) for r in read_table(spark, loc).collect()) == [("a", 2), ("b", 3)]
 
 
-def test_unfinished_merge_is_resumed(spark, scratch):
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+def _stop_merge(monkeypatch, when):
+    """Make the next merge stop before, during or after the swap of its partitions."""
+    apply, marked = tables._apply_merge, tables._mark_applied
+
+    def before(*args, **kwargs):
+        raise Stopped
+
+    def during(spark, location, staging, partition_by, affected):
+        apply(spark, location, staging, partition_by, affected[:1])
+        first = "/".join(f"{p}={v}" for p, v in zip(partition_by, affected[-1]))
+        spark.createDataFrame([], "k string, v int").write.mode("overwrite").parquet(f"{location}/{first}")  # old rows gone, new ones not there yet
+        raise Stopped
+
+    if when == "during":
+        monkeypatch.setattr(tables, "_mark_applied", lambda *args: None)
+    monkeypatch.setattr(tables, "_mark_applied" if when == "after" else "_apply_merge", during if when == "during" else before)
+    return lambda: (monkeypatch.setattr(tables, "_apply_merge", apply), monkeypatch.setattr(tables, "_mark_applied", marked))
+
+
+@pytest.mark.parametrize("when", ["before", "during", "after"])
+def test_interrupted_merge_is_finished_by_the_next(spark, scratch, monkeypatch, when):
     loc = scratch + "/t"
     schema = "k string, v int, p date"
-    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
-    overwrite_table(spark.createDataFrame([("a", 1, d1), ("b", 2, d1)], schema), loc, ["p"])
-    # A run that staged its update set and parameters, then stopped before touching the table.
-    staging = tables._staging_path(spark, loc)
-    spark.createDataFrame([("a", 10, d1), ("c", 3, d2)], schema).write.parquet(staging + "/updates")
-    tables._record_merge(spark, staging, {"keys": ["k"], "partition_by": ["p"], "keep_newer": None,
-                                          "key_fixes_partition": False})
-    assert tables.pending_merges(spark, loc) == [staging]
+    d1, d2, d3 = (dt.date(2026, 3, day) for day in (1, 2, 3))
+    overwrite_table(spark.createDataFrame([("a", 1, d1), ("b", 2, d1), ("e", 5, d2), ("f", 6, d3)], schema), loc, ["p"])
+    mend = _stop_merge(monkeypatch, when)
+    with pytest.raises(Stopped):
+        write_upsert(spark.createDataFrame([("a", 10, d1), ("c", 3, d2)], schema), loc, ["k"], ["p"])
+    mend()
+    assert len(tables.pending_merges(spark, loc)) == 1
     write_upsert(spark.createDataFrame([("b", 20, d1)], schema), loc, ["k"], ["p"])
-    assert _rows(spark, loc) == [("a", 10, str(d1)), ("b", 20, str(d1)), ("c", 3, str(d2))]
+    assert _rows(spark, loc) == [("a", 10, str(d1)), ("b", 20, str(d1)), ("c", 3, str(d2)), ("e", 5, str(d2)), ("f", 6, str(d3))]
     assert tables.pending_merges(spark, loc) == []
 
 
-def test_full_replace_supersedes_unfinished_merge(spark, scratch):
+def test_full_replace_supersedes_unfinished_merge(spark, scratch, monkeypatch):
     loc = scratch + "/t"
     schema = "k string, v int, p date"
     d1 = dt.date(2026, 3, 1)
     overwrite_table(spark.createDataFrame([("a", 1, d1)], schema), loc, ["p"])
-    staging = tables._staging_path(spark, loc)
-    spark.createDataFrame([("a", 99, d1)], schema).write.parquet(staging + "/updates")
-    tables._record_merge(spark, staging, {"keys": ["k"], "partition_by": ["p"], "keep_newer": None,
-                                          "key_fixes_partition": False})
+    mend = _stop_merge(monkeypatch, "before")
+    with pytest.raises(Stopped):
+        write_upsert(spark.createDataFrame([("a", 99, d1)], schema), loc, ["k"], ["p"])
+    mend()
     overwrite_table(spark.createDataFrame([("a", 5, d1)], schema), loc, ["p"])
     write_upsert(spark.createDataFrame([("b", 6, d1)], schema), loc, ["k"], ["p"])
     assert _rows(spark, loc) == [("a", 5, str(d1)), ("b", 6, str(d1))]
+
+
+def test_emptied_partition_leaves_other_files_alone(spark, scratch):
+    loc = scratch + "/t"
+    schema = "k string, v int, p date"
+    d1, d2, d3 = (dt.date(2026, 3, day) for day in (1, 2, 3))
+    overwrite_table(spark.createDataFrame([("a", 1, d1), ("b", 2, d2), ("c", 3, d3)], schema), loc, ["p"])
+    files = lambda: {f for f in read_table(spark, loc).inputFiles() if str(d3) in f}
+    before = files()
+    write_upsert(spark.createDataFrame([("a", 5, d2)], schema), loc, ["k"], ["p"])
+    assert _rows(spark, loc) == [("a", 5, str(d2)), ("b", 2, str(d2)), ("c", 3, str(d3))]
+    assert files() == before

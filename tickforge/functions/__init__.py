@@ -7,8 +7,6 @@ from tickforge.functions.payload import (
     TICK_STRUCT_DDL,
     encode_json,
     is_json_object_text,
-    parse_json,
-    parse_tick,
 )
 from tickforge.functions.timefn import (
     MAX_EPOCH_SECONDS,
@@ -25,7 +23,7 @@ from tickforge.functions.timefn import (
 
 __all__ = [
     "SURROGATE_NULL", "concat_key", "surrogate_key", "PARSED_DDL", "TICK_FIELDS", "TICK_STRUCT_DDL",
-    "encode_json", "is_json_object_text", "parse_json", "parse_tick", "MAX_EPOCH_SECONDS",
+    "encode_json", "is_json_object_text", "MAX_EPOCH_SECONDS",
     "MIN_EPOCH_SECONDS", "audit_time", "from_epoch", "instant_to_local", "iso_utc_text",
     "timestamp_literal", "to_local", "trade_date", "utc_wall_clock",
 ]

@@ -76,10 +76,10 @@ def tick_variants(raw: Column) -> Column:
     """Parse a payload into ``struct<smoke_test, data: struct<tick fields>>`` of variants.
 
     The struct is null or has a null ``data`` when the text is not a JSON
-    object holding an object ``data``; truncated text parses to nulls.
+    object holding an object ``data``, or has more text after it; truncated text parses to nulls.
     """
     data = _variant_struct(n for n, _ in TICK_FIELDS)
-    return F.from_json(raw, f"struct<smoke_test: variant, data: {data}>")
+    return _only_value(raw, f"struct<smoke_test: variant, data: {data}>")
 
 
 def typed_tick(data: Column) -> Column:
@@ -91,17 +91,6 @@ def typed_tick(data: Column) -> Column:
     )
 
 
-def parse_tick(raw: Column) -> Column:
-    """Payload text -> ``struct<data: struct<asset, price_aud, ..., source_timestamp>>``.
-
-    Missing, null or wrongly typed fields are null; extra keys are ignored;
-    bad input gives a null ``data`` and never an error.  This single
-    expression refers to the parse several times; on large inputs prefer
-    :func:`with_parsed_tick`, which parses once per row.
-    """
-    return F.struct(typed_tick(tick_variants(raw)["data"]).alias("data"))
-
-
 def with_tick_variants(df: DataFrame, raw, name: str = "_tick") -> DataFrame:
     """Add the variant parse of a payload as its own column (one ``from_json`` per row).
 
@@ -110,10 +99,8 @@ def with_tick_variants(df: DataFrame, raw, name: str = "_tick") -> DataFrame:
     ``from_json``, so referring to the parse directly would re-parse the
     payload for every field.
     """
-    from tickforge.operators.partitioning import spread_small_input
-
     raw_col = F.col(raw) if isinstance(raw, str) else raw
-    return spread_small_input(df).withColumn(name, tick_variants(raw_col))
+    return df.withColumn(name, tick_variants(raw_col))
 
 
 def with_parsed_tick(df: DataFrame, raw, keep, name: str = "parsed") -> DataFrame:
@@ -122,16 +109,23 @@ def with_parsed_tick(df: DataFrame, raw, keep, name: str = "parsed") -> DataFram
     return staged.select(*keep, F.struct(typed_tick(F.col("_tick.data")).alias("data")).alias(name))
 
 
-def parse_json(raw: Column, schema: str) -> Column:
-    """Permissive ``from_json``: bad input gives nulls, never an error."""
-    return F.from_json(raw, schema)
+#: A price or volume that is no finite number, as ``to_json`` writes it.  A quote within a text is escaped, so
+#: this can only match a field, never a part of a text.
+_QUOTED_NUMBER = r'"((?:price|volume)_\w+)":"(NaN|-?Infinity)"'
 
 
 def encode_json(record: Column) -> Column:
-    """Record -> UTF-8 JSON bytes with nulls written explicitly."""
-    return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+    """Record -> UTF-8 JSON bytes with nulls written explicitly and NaN prices and volumes as bare ``NaN``."""
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, _QUOTED_NUMBER, '"$1":$2').cast("binary")
+
+
+def _only_value(raw: Column, schema: str) -> Column:
+    """Parse a text that is one JSON value; null if anything but white space follows it."""
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<{schema}>")
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 1, values[0]))[0]
 
 
 def is_json_object_text(raw: Column) -> Column:
-    """True when the text is a JSON object (bare NaN accepted as a number)."""
-    return F.from_json(raw, "map<string,string>").isNotNull()
+    """True when the text is a JSON object and nothing else (bare NaN accepted as a number)."""
+    return _only_value(raw, "map<string,string>").isNotNull()

@@ -107,7 +107,8 @@ def environment_routing(spark: SparkSession, folder: str) -> DataFrame:
     location = new_workspace(spark, "environment_routing") + "/bronze"
     routed = with_producer_environment(read_bronze(spark, folder))
     overwrite_table(routed, location, ["environment"])
-    return read_table(spark, location, ["environment", *BRONZE_COLUMNS])
+    # With a declared schema, a label made of digits stays text.
+    return spark.read.schema(routed.schema).parquet(location).select("environment", *BRONZE_COLUMNS)
 
 
 def table_scan(spark: SparkSession, folder: str, name: str = "prd.bronze.bitcoin_prices") -> DataFrame:

@@ -12,7 +12,7 @@ from tickforge.operators.bars import GOLD_COLUMNS, daily_bars
 from tickforge.operators.incremental import lookback_bound, within_lookback
 from tickforge.plans.silver import read_silver
 from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import overwrite_table, write_upsert
+from tickforge.sources.tables import overwrite_table, resume_merges, write_upsert
 
 
 def gold(silver_rows: DataFrame, config: FeedConfig = DEFAULT_CONFIG, now: _dt.datetime | None = None) -> DataFrame:
@@ -44,6 +44,8 @@ def refresh_gold(
     Older bars keep their values.  With no dated bar stored, everything is
     recomputed.
     """
+    resume_merges(spark, silver_location)
+    resume_merges(spark, gold_location)
     if full or not table_exists(spark, gold_location):
         write_gold(gold(read_silver(spark, silver_location), config, now), gold_location)
         return []
@@ -51,11 +53,8 @@ def refresh_gold(
     bound = lookback_bound(stored, "trade_date", config.lookback_days)
     rows = within_lookback(read_silver(spark, silver_location, with_date=True), "trade_date", bound)
     bars = gold(rows.drop("trade_date"), config, now)
-    # One bar per group key, so the update set is unique by construction; every
-    # recomputed bar, and every stored bar it replaces, is dated on or after the bound.
-    scope = F.col("trade_date") >= F.lit(bound) if bound is not None else F.lit(True)
-    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
-                        check_unique=False, target=stored, scope=scope)
+    # One bar per group key, so the update set is unique by construction.
+    return write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
 
 
 def backfill_gold(

@@ -20,7 +20,7 @@ from tickforge.operators.dedup import dedup_latest
 from tickforge.operators.incremental import after_high_water_mark, high_water_mark
 from tickforge.operators.reshape import currency_groups, parsed_ticks, unpivot_groups
 from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import overwrite_table, write_upsert
+from tickforge.sources.tables import overwrite_table, resume_merges, write_upsert
 
 SILVER_COLUMNS = [
     "primary_key", "message_id", "_ingested_at_utc", "asset", "event_time_aest", "currency", "price", "volume",
@@ -88,6 +88,7 @@ def refresh_silver(
     with an old landing time).  New rows are deduplicated among themselves
     and merged on ``primary_key``: a redelivered message replaces its rows.
     """
+    resume_merges(spark, location)
     if full or not table_exists(spark, location):
         write_silver(silver(bronze, config), location)
         return []
@@ -96,4 +97,4 @@ def refresh_silver(
     fresh = after_high_water_mark(bronze, "_ingested_at", mark)
     updates = with_trade_date(silver(fresh, config))
     # One row per (message, currency) after the dedup, so keys are unique by construction.
-    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False, target=stored)
+    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False)

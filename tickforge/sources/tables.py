@@ -3,8 +3,8 @@
 Tables are Parquet folders.  A table is named ``environment.layer.table`` and
 lives at ``<root>/<environment>/<layer>/<table>``.  ``write_upsert`` merges an
 update set on a unique key, rewriting only the partitions the merge touches
-(dynamic partition overwrite); the merged rows are staged first, because
-Spark cannot overwrite a folder it is reading.
+(dynamic partition overwrite).  Their new contents are staged in full first, so
+a merge that stops part-way can be finished later.
 """
 
 from __future__ import annotations
@@ -105,23 +105,25 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return target.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
 
 
-def _partition_filter(parts: Sequence[str], values: list[tuple]) -> Column:
-    """Predicate selecting the given partition values (null-safe), for partition pruning."""
+def _in_partitions(parts: Sequence[str], values: Sequence[Sequence[str | None]]) -> Column:
+    """Predicate selecting the given partitions; values are compared as text, so any date a table holds will do."""
+    cond = F.lit(False)
     if len(parts) == 1:
         known = [v[0] for v in values if v[0] is not None]
-        cond = F.col(parts[0]).isin(known) if known else F.lit(False)
-        if any(v[0] is None for v in values):
-            cond = cond | F.col(parts[0]).isNull()
-        return cond
-    cond = F.lit(False)
+        cond = F.col(parts[0]).cast("string").isin(known) if known else cond
+        return cond | F.col(parts[0]).isNull() if len(known) < len(values) else cond
     for row in values:
         term = F.lit(True)
         for name, value in zip(parts, row):
-            term = term & (F.col(name).isNull() if value is None else F.col(name) == F.lit(value))
+            term = term & F.col(name).cast("string").eqNullSafe(F.lit(value))
         cond = cond | term
     return cond
 
 
+def _partition_values(df: DataFrame, parts: Sequence[str]) -> list[list[str | None]]:
+    return [list(row) for row in df.select(*[F.col(p).cast("string").alias(p) for p in parts]).distinct().collect()]
+
+
 def _staging_root(spark: SparkSession, location: str) -> str:
     tag = hashlib.sha1(location.encode()).hexdigest()[:16]
     return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}"
@@ -147,7 +149,7 @@ def pending_merges(spark: SparkSession, location: str) -> list[str]:
     for name in list_folders(spark, root):
         folder = f"{root}/{name}"
         if (
-            path_exists(spark, folder + "/updates/_SUCCESS")
+            path_exists(spark, folder + "/contents/_SUCCESS")
             and path_exists(spark, folder + "/params.json")
             and not path_exists(spark, folder + "/_APPLIED")
         ):
@@ -158,15 +160,15 @@ def pending_merges(spark: SparkSession, location: str) -> list[str]:
 def resume_merges(spark: SparkSession, location: str) -> int:
     """Finish merges into ``location`` that an earlier run staged but did not complete.
 
-    Each staged update set is merged again (replacing rows by key is
-    idempotent) and then marked as applied; the staged files are left in
-    place.  Returns how many merges were resumed.
+    Call this before opening the table: finishing a merge replaces files.  The
+    staged contents of whole partitions are written again, which gives the same
+    table however far the earlier run came; the staged files are left in place.
+    Returns how many merges were resumed.
     """
     pending = pending_merges(spark, location)
     for folder in pending:
         params = json.loads("".join(r[0] for r in spark.read.text(folder + "/params.json").collect()))
-        _merge_staged(spark, spark.read.parquet(folder + "/updates"), location, folder, **params)
-        _mark_applied(spark, folder)
+        _apply_merge(spark, location, folder, **params)
     return len(pending)
 
 
@@ -178,9 +180,7 @@ def write_upsert(
     keep_newer: str | None = None,
     key_fixes_partition: bool = False,
     check_unique: bool = True,
-    target: DataFrame | None = None,
-    scope: Column | None = None,
-) -> list[tuple]:
+) -> list[list[str | None]]:
     """Merge ``updates`` into the table at ``location`` on the unique ``keys``.
 
     Matched rows are replaced whole, new rows inserted, nothing deleted.  With
@@ -193,102 +193,63 @@ def write_upsert(
     ``check_unique=False`` skips the duplicate-key check for update sets that
     are unique by construction (a grouped or deduplicated result).
 
-    The update set and the merge parameters are staged before the table is
-    touched.  If a run dies part-way, the next merge into the same table
-    first finishes the staged one (see :func:`resume_merges`).
-
-    ``target`` may pass an already opened DataFrame of the stored table.
-    ``scope`` is a predicate on the partition columns that holds for every
-    updated row and every stored row it replaces (for example
-    ``trade_date >= bound`` when the key fixes the partition); with it, and
-    with ``check_unique=False``, the merge reads only that scope in a single
-    pass.  Returns the rewritten partition values (empty with ``scope``).
+    The new contents of the affected partitions are staged in full before the
+    table is touched.  If a run dies part-way, :func:`resume_merges` writes them
+    again.  Updates that read the table itself must be built after resuming.
+    Returns the rewritten partition values as text.
     """
     spark = updates.sparkSession
     keys, parts = list(keys), list(partition_by)
     resume_merges(spark, location)
-    if scope is not None and parts and target is not None and not check_unique:
-        # Recomputing the update set is cheaper than staging it: it is read once.
-        clustered(merge_rows(target.where(scope), updates, keys), parts).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(*parts).parquet(location)
-        return []
     staging = _staging_path(spark, location)
-    # Materialise the update set once; every later step reads the staged rows.
-    updates.write.mode("overwrite").parquet(staging + "/updates")
-    updates = spark.read.parquet(staging + "/updates")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{staging}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+
+    updates = staged(updates, "updates")
     if check_unique:
         require_unique_keys(updates, keys)
-    params = {"keys": keys, "partition_by": parts, "keep_newer": keep_newer,
-              "key_fixes_partition": key_fixes_partition}
+    if not table_exists(spark, location):
+        overwrite_table(updates, location, parts)
+        return []
+    target = spark.read.parquet(location)
+    updates = updates.select(*target.columns)
+    touched = updates.select(*parts)
+    if keep_newer or (parts and not key_fixes_partition):
+        # The only scan of stored keys; what it finds is as small as the update set.
+        stored_at = F.col(keep_newer or keys[0]).alias("_stored_at")
+        replaced = staged(target.select(*keys, *[p for p in parts if p not in keys], stored_at)
+                          .join(updates.select(*keys), keys, "left_semi"), "replaced")
+        if keep_newer:
+            newer = F.col("_stored_at").isNull() | (F.col(keep_newer) >= F.col("_stored_at"))
+            updates = staged(updates.join(replaced.select(*keys, "_stored_at"), keys, "left").where(newer).select(*target.columns), "accepted")
+            replaced = replaced.join(updates.select(*keys), keys, "left_semi")
+        touched = updates.select(*parts).unionByName(replaced.select(*parts))
+    affected = _partition_values(touched, parts) if parts else []
+    if parts and not affected:
+        return []
+    base = target.where(_in_partitions(parts, affected)) if parts else target
+    clustered(merge_rows(base, updates, keys), parts).write.parquet(staging + "/contents")
+    params = {"partition_by": parts, "affected": affected}
     _record_merge(spark, staging, params)
-    affected = _merge_staged(spark, updates, location, staging, target=target, **params)
+    _apply_merge(spark, location, staging, **params)
     delete_own_path(spark, staging)
     return affected
 
 
-def _merge_staged(
-    spark: SparkSession,
-    updates: DataFrame,
-    location: str,
-    staging: str,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
-    keep_newer: str | None = None,
-    key_fixes_partition: bool = False,
-    target: DataFrame | None = None,
-) -> list[tuple]:
-    """Merge a staged update set into ``location`` (the body of :func:`write_upsert`)."""
-    keys, parts = list(keys), list(partition_by)
-    if target is None:
-        if not table_exists(spark, location):
-            overwrite_table(updates, location, parts)
-            return []
-        target = spark.read.parquet(location)
-    updates = updates.select(*target.columns)
-    if keep_newer:
-        stored = target.select(*keys, F.col(keep_newer).alias("_stored_at"))
-        updates = (
-            updates.join(stored, keys, "left")
-            .where(F.col("_stored_at").isNull() | (F.col(keep_newer) >= F.col("_stored_at")))
-            .select(*target.columns)
-        )
-    affected: list[tuple] = []
-    if parts:
-        sides = updates.select(*parts, F.lit(True).alias("_has_update"))
-        if not key_fixes_partition:
-            touched = target.join(updates.select(*keys), keys, "left_semi")
-            sides = sides.unionByName(touched.select(*parts, F.lit(False).alias("_has_update")))
-        found = sides.groupBy(*parts).agg(F.max("_has_update").alias("_has_update")).collect()
-        affected = [tuple(r[p] for p in parts) for r in found]
-        if not affected:
-            return []
-        # Only a partition that holds replaced rows but receives no update can end up empty.
-        at_risk = {tuple(r[p] for p in parts) for r in found if not r["_has_update"]}
-        base = target.where(_partition_filter(parts, affected))
-        emptied = False
-        if at_risk:
-            kept = (
-                base.where(_partition_filter(parts, sorted(at_risk, key=str)))
-                .join(updates.select(*keys), keys, "left_anti")
-                .select(*parts)
-                .distinct()
-                .collect()
-            )
-            emptied = not at_risk <= {tuple(r) for r in kept}
-        if not emptied:
-            # Dynamic overwrite stages its output and swaps whole partitions at
-            # commit, so the affected partitions can be read by the same job.
-            clustered(merge_rows(base, updates, keys), parts).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(*parts).parquet(location)
-            return affected
-    # Unpartitioned table, or a partition would become empty: rewrite the whole table.
-    merge_rows(target, updates, keys).write.mode("overwrite").parquet(staging + "/merged")
-    overwrite_table(spark.read.parquet(staging + "/merged"), location, parts)
-    return affected
-
-
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lazy upsert of two DataFrames (no storage): see :func:`merge_rows`."""
-    return merge_rows(target, updates, keys)
+def _apply_merge(spark: SparkSession, location: str, staging: str, partition_by: list[str], affected: list[list[str | None]]) -> None:
+    """Replace the affected partitions of a table by their staged contents; doing so again changes nothing."""
+    contents = spark.read.schema(spark.read.parquet(location).schema).parquet(staging + "/contents")
+    if partition_by:
+        clustered(contents, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *partition_by).parquet(location)
+        filled = _partition_values(contents, partition_by)
+        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        for values in affected:
+            if values not in filled:  # all rows moved away: the partition gets a file without rows
+                folder = "/".join(escape(name, value) for name, value in zip(partition_by, values))
+                contents.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
+    else:
+        contents.write.mode("overwrite").parquet(location)
+    _mark_applied(spark, staging)

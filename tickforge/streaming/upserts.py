@@ -17,7 +17,7 @@ from tickforge.plans.gold import gold
 from tickforge.plans.silver import read_silver, silver, with_trade_date
 from tickforge.sources.messages import read_bronze_stream
 from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import write_upsert
+from tickforge.sources.tables import resume_merges, write_upsert
 
 GROUP_KEYS = ["trade_date", "asset", "currency"]
 
@@ -59,6 +59,7 @@ class GoldMaintainer:
         now = utcnow()
         updates = with_trade_date(silver(batch, self.config)).persist()
         groups = updates.select(*GROUP_KEYS)
+        resume_merges(spark, self.silver_location)
         if table_exists(spark, self.silver_location):
             stored = read_silver(spark, self.silver_location, with_date=True)
             replaced = stored.join(updates.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS)
@@ -74,10 +75,8 @@ class GoldMaintainer:
         rows = rows.where(in_dates)
         rows = rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
         bars = gold(rows.drop("trade_date"), self.config, now)
-        stored_gold = spark.read.parquet(self.gold_location) if table_exists(spark, self.gold_location) else None
-        # Bars are unique per key and dated within the touched dates, so the merge reads only those dates.
         write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
-                     check_unique=False, target=stored_gold, scope=in_dates if stored_gold is not None else None)
+                     check_unique=False)
         groups.unpersist()
         updates.unpersist()
 
