@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 
@@ -34,6 +34,13 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{workspace_root(spark)}/tickforge/{name}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back: a fixed copy that survives lost executors."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

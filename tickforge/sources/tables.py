@@ -105,7 +105,7 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return target.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
 
 
-def _in_partitions(parts: Sequence[str], values: Sequence[Sequence[str | None]]) -> Column:
+def in_partitions(parts: Sequence[str], values: Sequence[Sequence[str | None]]) -> Column:
     """Predicate selecting the given partitions; values are compared as text, so any date a table holds will do."""
     cond = F.lit(False)
     if len(parts) == 1:
@@ -120,7 +120,8 @@ def _in_partitions(parts: Sequence[str], values: Sequence[Sequence[str | None]])
     return cond
 
 
-def _partition_values(df: DataFrame, parts: Sequence[str]) -> list[list[str | None]]:
+def partition_values(df: DataFrame, parts: Sequence[str]) -> list[list[str | None]]:
+    """The distinct values of the partition columns, as text."""
     return [list(row) for row in df.select(*[F.col(p).cast("string").alias(p) for p in parts]).distinct().collect()]
 
 
@@ -180,11 +181,12 @@ def write_upsert(
     keep_newer: str | None = None,
     key_fixes_partition: bool = False,
     check_unique: bool = True,
+    removed: DataFrame | None = None,
 ) -> list[list[str | None]]:
     """Merge ``updates`` into the table at ``location`` on the unique ``keys``.
 
-    Matched rows are replaced whole, new rows inserted, nothing deleted.  With
-    ``keep_newer`` a stored row is kept when its value in that column is
+    Matched rows are replaced whole, new rows inserted, and nothing deleted but
+    the stored rows that ``removed`` holds (none by default).  With ``keep_newer`` a stored row is kept when its value in that column is
     later than the update's.  An update set with a repeated key is refused
     before anything is written.  Only the partitions holding updated or
     replaced rows are rewritten; a key that moves partition leaves no copy
@@ -226,10 +228,15 @@ def write_upsert(
             updates = staged(updates.join(replaced.select(*keys, "_stored_at"), keys, "left").where(newer).select(*target.columns), "accepted")
             replaced = replaced.join(updates.select(*keys), keys, "left_semi")
         touched = updates.select(*parts).unionByName(replaced.select(*parts))
-    affected = _partition_values(touched, parts) if parts else []
+    if removed is not None:
+        removed = staged(removed.select(*dict.fromkeys([*keys, *parts])), "removed")
+        touched = touched.unionByName(removed.select(*parts))
+    affected = partition_values(touched, parts) if parts else []
     if parts and not affected:
         return []
-    base = target.where(_in_partitions(parts, affected)) if parts else target
+    base = target.where(in_partitions(parts, affected)) if parts else target
+    if removed is not None:
+        base = base.join(removed.select(*keys), keys, "left_anti").select(*target.columns)
     clustered(merge_rows(base, updates, keys), parts).write.parquet(staging + "/contents")
     params = {"partition_by": parts, "affected": affected}
     _record_merge(spark, staging, params)
@@ -244,7 +251,7 @@ def _apply_merge(spark: SparkSession, location: str, staging: str, partition_by:
     if partition_by:
         clustered(contents, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *partition_by).parquet(location)
-        filled = _partition_values(contents, partition_by)
+        filled = partition_values(contents, partition_by)
         escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
         for values in affected:
             if values not in filled:  # all rows moved away: the partition gets a file without rows

@@ -16,10 +16,12 @@ from tickforge.functions.timefn import utcnow
 from tickforge.plans.gold import gold
 from tickforge.plans.silver import read_silver, silver, with_trade_date
 from tickforge.sources.messages import read_bronze_stream
-from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import resume_merges, write_upsert
+from tickforge.sources.storage import saved, table_exists
+from tickforge.sources.tables import in_partitions, partition_values, resume_merges, write_upsert
 
 GROUP_KEYS = ["trade_date", "asset", "currency"]
+#: Column that tells when a bar was computed; it is no figure of the bar.
+STAMP = "_transformed_at_utc"
 
 
 def merge_silver_batch(batch: DataFrame, silver_location: str, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -45,8 +47,9 @@ class GoldMaintainer:
 
     The touched bars are the (trade_date, asset, currency) groups of the new
     rows and of the stored rows they replace.  Only those dates' silver
-    partitions are read, and the recomputed bars are merged into gold with
-    the batch's processing time.
+    partitions are read.  Bars whose figures changed are merged into gold with
+    the batch's processing time, bars left without ticks are removed, and all
+    others keep their time.
     """
 
     def __init__(self, silver_location: str, gold_location: str, config: FeedConfig = DEFAULT_CONFIG):
@@ -57,32 +60,40 @@ class GoldMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = utcnow()
-        updates = with_trade_date(silver(batch, self.config)).persist()
+        updates = saved(with_trade_date(silver(batch, self.config)), "gold_stream")
         groups = updates.select(*GROUP_KEYS)
         resume_merges(spark, self.silver_location)
+        resume_merges(spark, self.gold_location)
         if table_exists(spark, self.silver_location):
             stored = read_silver(spark, self.silver_location, with_date=True)
             replaced = stored.join(updates.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS)
             groups = groups.unionByName(replaced)
-        groups = groups.distinct().persist()
-        dates = [r[0] for r in groups.select("trade_date").distinct().collect()]
+        # Saved, as the merge below replaces the rows that these groups are read from.
+        groups = saved(groups.distinct(), "gold_stream")
+        in_dates = in_partitions(["trade_date"], partition_values(groups, ["trade_date"]))
         write_upsert(updates, self.silver_location, ["primary_key"], ["trade_date"], keep_newer="_ingested_at_utc")
         rows = read_silver(spark, self.silver_location, with_date=True)
-        known = [d for d in dates if d is not None]
-        in_dates = F.col("trade_date").isin(known) if known else F.lit(False)
-        if None in dates:
-            in_dates = in_dates | F.col("trade_date").isNull()
         rows = rows.where(in_dates)
         rows = rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
         bars = gold(rows.drop("trade_date"), self.config, now)
-        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
-                     check_unique=False)
-        groups.unpersist()
-        updates.unpersist()
+        gone = None
+        if table_exists(spark, self.gold_location):
+            bars = saved(bars, "gold_stream")
+            stored_bars = spark.read.parquet(self.gold_location).select(*bars.columns).where(in_dates)
+            stored_bars = stored_bars.join(groups, [stored_bars[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
+            # A redelivery can move a bar's only tick to another date.
+            gone = stored_bars.join(bars.select("daily_summary_pk"), "daily_summary_pk", "left_anti")
+            figures = [c for c in bars.columns if c != STAMP]
+            changed = bars.select(*figures).exceptAll(stored_bars.select(*figures)).select("daily_summary_pk")
+            fresh = bars.join(changed, "daily_summary_pk", "left_semi").select(*bars.columns)
+        else:
+            fresh = bars
+        write_upsert(fresh, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
+                     check_unique=False, removed=gone)
 
 
 def run_merge_stream(
-    spark: SparkSession, source: str, checkpoint: str, function, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, function, max_files_per_trigger: int | None = 200
 ):
     """Drain a bronze file stream through a ``foreachBatch`` merge function, then stop."""
     rows = read_bronze_stream(spark, source, max_files_per_trigger)
