@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,6 @@ class FeedConfig:
     lookback_days: int = 1
     source: str = "spotquote"
     environment: str = "prd"
-    extra: dict = field(default_factory=dict, compare=False)
 
     def price_field(self, currency: str) -> str:
         return f"price_{currency.lower()}"
@@ -32,5 +31,12 @@ class FeedConfig:
     def volume_field(self, currency: str) -> str:
         return f"volume_{currency.lower()}"
 
+    @property
+    def tick_fields(self) -> tuple[tuple[str, str], ...]:
+        """Fields of a tick inside the payload's ``data`` object, with their SQL types."""
+        prices = [(self.price_field(c), "double") for c in self.currencies]
+        volumes = [(self.volume_field(c), "double") for c in self.currencies]
+        return (("asset", "string"), *prices, *volumes, ("source_timestamp", "bigint"))
+
 
 DEFAULT_CONFIG = FeedConfig()

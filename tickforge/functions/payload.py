@@ -13,15 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fields of a tick inside the payload's ``data`` object, with their SQL types.
-TICK_FIELDS: tuple[tuple[str, str], ...] = (
-    ("asset", "string"),
-    ("price_aud", "double"),
-    ("price_usd", "double"),
-    ("volume_aud", "double"),
-    ("volume_usd", "double"),
-    ("source_timestamp", "bigint"),
-)
+from tickforge.config import DEFAULT_CONFIG
+
+#: Tick fields of a feed with the default currencies.
+TICK_FIELDS = DEFAULT_CONFIG.tick_fields
 
 TICK_STRUCT_DDL = "struct<" + ",".join(f"{n}:{t}" for n, t in TICK_FIELDS) + ">"
 PARSED_DDL = f"struct<data:{TICK_STRUCT_DDL}>"
@@ -72,26 +67,26 @@ def json_long(value: Column) -> Column:
     return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
-def tick_variants(raw: Column) -> Column:
+def tick_variants(raw: Column, fields=TICK_FIELDS) -> Column:
     """Parse a payload into ``struct<smoke_test, data: struct<tick fields>>`` of variants.
 
     The struct is null or has a null ``data`` when the text is not a JSON
     object holding an object ``data``, or has more text after it; truncated text parses to nulls.
     """
-    data = _variant_struct(n for n, _ in TICK_FIELDS)
+    data = _variant_struct(n for n, _ in fields)
     return _only_value(raw, f"struct<smoke_test: variant, data: {data}>")
 
 
-def typed_tick(data: Column) -> Column:
+def typed_tick(data: Column, fields=TICK_FIELDS) -> Column:
     """Typed tick struct from the variant ``data`` struct of :func:`tick_variants`."""
     casts = {"string": json_string, "double": json_double, "bigint": json_long}
     return F.when(
         data.isNotNull(),
-        F.struct(*[casts[t](data[n]).alias(n) for n, t in TICK_FIELDS]),
+        F.struct(*[casts[t](data[n]).alias(n) for n, t in fields]),
     )
 
 
-def with_tick_variants(df: DataFrame, raw, name: str = "_tick") -> DataFrame:
+def with_tick_variants(df: DataFrame, raw, name: str = "_tick", fields=TICK_FIELDS) -> DataFrame:
     """Add the variant parse of a payload as its own column (one ``from_json`` per row).
 
     Expressions that read several fields of the parse must read this column:
@@ -100,13 +95,13 @@ def with_tick_variants(df: DataFrame, raw, name: str = "_tick") -> DataFrame:
     payload for every field.
     """
     raw_col = F.col(raw) if isinstance(raw, str) else raw
-    return df.withColumn(name, tick_variants(raw_col))
+    return df.withColumn(name, tick_variants(raw_col, fields))
 
 
-def with_parsed_tick(df: DataFrame, raw, keep, name: str = "parsed") -> DataFrame:
+def with_parsed_tick(df: DataFrame, raw, keep, name: str = "parsed", fields=TICK_FIELDS) -> DataFrame:
     """``keep`` columns plus the typed ``struct<data: ...>`` parse of ``raw``, parsed once per row."""
-    staged = with_tick_variants(df.select(*keep, (F.col(raw) if isinstance(raw, str) else raw).alias("_raw")), "_raw")
-    return staged.select(*keep, F.struct(typed_tick(F.col("_tick.data")).alias("data")).alias(name))
+    staged = with_tick_variants(df.select(*keep, (F.col(raw) if isinstance(raw, str) else raw).alias("_raw")), "_raw", fields=fields)
+    return staged.select(*keep, F.struct(typed_tick(F.col("_tick.data"), fields).alias("data")).alias(name))
 
 
 #: A price or volume that is no finite number, as ``to_json`` writes it.  A quote within a text is escaped, so

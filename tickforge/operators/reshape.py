@@ -56,11 +56,11 @@ def currency_groups(config: FeedConfig = DEFAULT_CONFIG) -> list[tuple[str, list
     return [(c, [config.price_field(c), config.volume_field(c)]) for c in config.currencies]
 
 
-def parsed_ticks(bronze: DataFrame, ingested_col: str = "_ingested_at") -> DataFrame:
+def parsed_ticks(bronze: DataFrame, ingested_col: str = "_ingested_at", fields=TICK_FIELDS) -> DataFrame:
     """Bronze rows with their payload parsed: message_id, _ingested_at_utc and the tick fields."""
     rows = bronze.select("message_id", F.col(ingested_col).alias("_ingested_at_utc"), "raw_payload")
-    parsed = with_parsed_tick(rows, "raw_payload", ["message_id", "_ingested_at_utc"])
-    return parsed.select("message_id", "_ingested_at_utc", *[f"parsed.data.{n}" for n, _ in TICK_FIELDS])
+    parsed = with_parsed_tick(rows, "raw_payload", ["message_id", "_ingested_at_utc"], fields=fields)
+    return parsed.select("message_id", "_ingested_at_utc", *[f"parsed.data.{n}" for n, _ in fields])
 
 
 def envelope(
@@ -69,6 +69,7 @@ def envelope(
     source: str = DEFAULT_CONFIG.source,
     environment: str = DEFAULT_CONFIG.environment,
     now: _dt.datetime | Column | None = None,
+    fields=TICK_FIELDS,
 ) -> DataFrame:
     """Nest each tick under ``data`` and add source, ISO capture time and environment under ``metadata``."""
     stamp = now if isinstance(now, Column) else audit_time(now)
@@ -77,7 +78,7 @@ def envelope(
         iso_utc_text(stamp).alias("ingested_at"),
         F.lit(environment).alias("environment"),
     )
-    data = F.struct(*[F.col(n).cast(t).alias(n) for n, t in TICK_FIELDS])
+    data = F.struct(*[F.col(n).cast(t).alias(n) for n, t in fields])
     return ticks.select(*keep, metadata.alias("metadata"), data.alias("data"))
 
 

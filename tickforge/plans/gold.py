@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
+from tickforge.operators.audits import gold_drift
 from tickforge.operators.bars import GOLD_COLUMNS, daily_bars
 from tickforge.operators.incremental import lookback_bound, within_lookback
 from tickforge.plans.silver import read_silver
-from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import overwrite_table, resume_merges, write_upsert
+from tickforge.sources.storage import saved, table_exists
+from tickforge.sources.tables import in_partitions, overwrite_table, partition_values, resume_merges, write_upsert
 
 
 def gold(silver_rows: DataFrame, config: FeedConfig = DEFAULT_CONFIG, now: _dt.datetime | None = None) -> DataFrame:
@@ -70,3 +71,51 @@ def backfill_gold(
     day = F.to_date("event_time_aest")
     rows = silver_rows.where(day.between(F.lit(first), F.lit(last)))
     return write_upsert(gold(rows, config, now), gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False)
+
+
+def replace_dates(spark: SparkSession, bars: DataFrame, gold_location: str, dates: list[list[str | None]]) -> None:
+    """Replace all stored bars of the given trade dates by ``bars``; bars of other dates are not touched.
+
+    ``dates`` are partition values as text, as :func:`write_upsert` returns them.
+    """
+    if not dates:
+        return
+    resume_merges(spark, gold_location)
+    bars = saved(bars, "rebuilt_bars")
+    stored = read_gold(spark, gold_location).where(in_partitions(["trade_date"], dates))
+    lost = stored.join(bars.select("daily_summary_pk"), "daily_summary_pk", "left_anti")
+    write_upsert(bars, gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True, check_unique=False, removed=lost)
+
+
+def rebuild_dates(
+    spark: SparkSession,
+    silver_location: str,
+    gold_location: str,
+    dates: list[list[str | None]],
+    config: FeedConfig = DEFAULT_CONFIG,
+    now: _dt.datetime | None = None,
+) -> None:
+    """Compute all bars of the given trade dates again, reading only those partitions of silver."""
+    rows = read_silver(spark, silver_location, with_date=True).where(in_partitions(["trade_date"], dates))
+    replace_dates(spark, gold(rows.drop("trade_date"), config, now), gold_location, dates)
+
+
+def repair_gold(
+    spark: SparkSession,
+    silver_location: str,
+    gold_location: str,
+    config: FeedConfig = DEFAULT_CONFIG,
+    now: _dt.datetime | None = None,
+) -> list[list[str | None]]:
+    """Find the trade dates whose stored bars no longer match silver, and replace the bars of just those dates.
+
+    Ticks that arrive after their date has left the lookback leave such bars
+    behind.  Silver is rolled up once; the comparison and the repair work on
+    bars.  Returns the repaired dates as text (none when gold is up to date).
+    """
+    resume_merges(spark, silver_location)
+    resume_merges(spark, gold_location)
+    bars = saved(gold(read_silver(spark, silver_location), config, now), "current_bars")
+    dates = partition_values(gold_drift(read_gold(spark, gold_location), bars), ["trade_date"])
+    replace_dates(spark, bars.where(in_partitions(["trade_date"], dates)), gold_location, dates)
+    return dates

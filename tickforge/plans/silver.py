@@ -10,6 +10,8 @@ gold lookback prunes on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
@@ -28,10 +30,10 @@ SILVER_COLUMNS = [
 TICK_COLUMNS = ["message_id", "_ingested_at_utc"] + [n for n, _ in TICK_FIELDS]
 
 
-def latest_ticks(bronze: DataFrame) -> DataFrame:
+def latest_ticks(bronze: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
     """One parsed tick per message id, from its most recently landed copy."""
-    ticks = parsed_ticks(bronze)
-    return dedup_latest(ticks, ["message_id"], ["_ingested_at_utc"], tie_break=[n for n, _ in TICK_FIELDS])
+    ticks = parsed_ticks(bronze, fields=config.tick_fields)
+    return dedup_latest(ticks, ["message_id"], ["_ingested_at_utc"], tie_break=[n for n, _ in config.tick_fields])
 
 
 def unpivot_ticks(ticks: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -41,8 +43,9 @@ def unpivot_ticks(ticks: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> Data
     return unpivot_groups(ticks, keep, currency_groups(config), "currency", ["price", "volume"])
 
 
-def silver_from_ticks(ticks: DataFrame, config: FeedConfig = DEFAULT_CONFIG, keep_epoch: bool = False) -> DataFrame:
-    """Latest wide ticks -> silver rows (plus ``source_timestamp`` when ``keep_epoch``)."""
+def silver_from_ticks(ticks: DataFrame, config: FeedConfig = DEFAULT_CONFIG, keep_epoch: bool = False,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Latest wide ticks -> silver rows (plus ``source_timestamp`` when ``keep_epoch``, and the columns ``keep``)."""
     long = unpivot_ticks(ticks, config)
     cols = [
         concat_key("message_id", "currency").alias("primary_key"),
@@ -56,12 +59,12 @@ def silver_from_ticks(ticks: DataFrame, config: FeedConfig = DEFAULT_CONFIG, kee
     ]
     if keep_epoch:
         cols.append("source_timestamp")
-    return long.select(*cols)
+    return long.select(*cols, *keep)
 
 
 def silver(bronze: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Bronze rows -> silver rows, two per distinct message (one per currency)."""
-    return silver_from_ticks(latest_ticks(bronze), config)
+    """Bronze rows -> silver rows, one per distinct message and currency of ``config``."""
+    return silver_from_ticks(latest_ticks(bronze, config), config)
 
 
 def with_trade_date(silver_rows: DataFrame) -> DataFrame:
@@ -92,9 +95,11 @@ def refresh_silver(
     if full or not table_exists(spark, location):
         write_silver(silver(bronze, config), location)
         return []
-    stored = spark.read.parquet(location)
-    mark = high_water_mark(stored, "_ingested_at_utc")
-    fresh = after_high_water_mark(bronze, "_ingested_at", mark)
-    updates = with_trade_date(silver(fresh, config))
     # One row per (message, currency) after the dedup, so keys are unique by construction.
-    return write_upsert(updates, location, ["primary_key"], ["trade_date"], check_unique=False)
+    return write_upsert(new_rows(spark, bronze, location, config), location, ["primary_key"], ["trade_date"], check_unique=False)
+
+
+def new_rows(spark: SparkSession, bronze: DataFrame, location: str, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silver rows, with trade date, of the bronze landed after the newest row of the stored table."""
+    mark = high_water_mark(spark.read.parquet(location), "_ingested_at_utc")
+    return with_trade_date(silver(after_high_water_mark(bronze, "_ingested_at", mark), config))

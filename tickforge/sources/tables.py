@@ -23,6 +23,7 @@ from tickforge.sources.storage import (
     delete_own_path,
     list_folders,
     path_exists,
+    saved,
     table_exists,
     workspace_root,
     write_small_file,
@@ -183,40 +184,75 @@ def write_upsert(
     check_unique: bool = True,
     removed: DataFrame | None = None,
 ) -> list[list[str | None]]:
-    """Merge ``updates`` into the table at ``location`` on the unique ``keys``.
+    """Merge ``updates`` into the table at ``location`` on the unique ``keys``, or create the table from them.
 
     Matched rows are replaced whole, new rows inserted, and nothing deleted but
-    the stored rows that ``removed`` holds (none by default).  With ``keep_newer`` a stored row is kept when its value in that column is
-    later than the update's.  An update set with a repeated key is refused
-    before anything is written.  Only the partitions holding updated or
-    replaced rows are rewritten; a key that moves partition leaves no copy
-    behind.  When ``key_fixes_partition`` is set (the partition columns are
-    part of the key), the scan for stored rows of updated keys is skipped.
-    ``check_unique=False`` skips the duplicate-key check for update sets that
-    are unique by construction (a grouped or deduplicated result).
-
-    The new contents of the affected partitions are staged in full before the
-    table is touched.  If a run dies part-way, :func:`resume_merges` writes them
-    again.  Updates that read the table itself must be built after resuming.
+    the stored rows that ``removed`` holds (none by default).  See
+    :func:`stage_upsert` for the other parameters.  Updates that read the table
+    itself must be built after calling :func:`resume_merges`.
     Returns the rewritten partition values as text.
     """
     spark = updates.sparkSession
-    keys, parts = list(keys), list(partition_by)
     resume_merges(spark, location)
+    if not table_exists(spark, location):
+        if check_unique:
+            updates = saved(updates, "first_rows")
+            require_unique_keys(updates, keys)
+        overwrite_table(updates, location, partition_by)
+        return []
+    merge = stage_upsert(updates, location, keys, partition_by, keep_newer, key_fixes_partition, check_unique, removed)
+    if merge is None:
+        return []
+    _apply_merge(spark, location, merge.staging, merge.partition_by, merge.affected)
+    delete_own_path(spark, merge.staging)
+    return merge.affected
+
+
+@dataclass(frozen=True)
+class StagedMerge:
+    """The new contents of a table's ``affected`` partitions, ready to replace the old ones."""
+
+    staging: str
+    partition_by: list[str]
+    affected: list[list[str | None]]
+
+
+def stage_upsert(
+    updates: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    keep_newer: str | None = None,
+    key_fixes_partition: bool = False,
+    check_unique: bool = True,
+    removed: DataFrame | None = None,
+) -> StagedMerge | None:
+    """Prepare a merge into an existing table without touching it; None if it would change nothing.
+
+    The new contents of the affected partitions are staged in full, so from here
+    on :func:`resume_merges` can complete the merge, whatever happens to this run.
+
+    With ``keep_newer`` a stored row is kept when its value in that column is
+    later than the update's.  An update set with a repeated key is refused.
+    Only the partitions holding updated or replaced rows are affected; a key
+    that moves partition leaves no copy behind.  When ``key_fixes_partition`` is
+    set (the partition columns are part of the key), the scan for stored rows of
+    updated keys is skipped.  ``check_unique=False`` skips the duplicate-key
+    check for update sets that are unique by construction (a grouped or
+    deduplicated result).
+    """
+    spark = updates.sparkSession
+    keys, parts = list(keys), list(partition_by)
     staging = _staging_path(spark, location)
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{staging}/{name}")
         return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
 
-    updates = staged(updates, "updates")
+    target = spark.read.parquet(location)
+    updates = staged(updates.select(*target.columns), "updates")
     if check_unique:
         require_unique_keys(updates, keys)
-    if not table_exists(spark, location):
-        overwrite_table(updates, location, parts)
-        return []
-    target = spark.read.parquet(location)
-    updates = updates.select(*target.columns)
     touched = updates.select(*parts)
     if keep_newer or (parts and not key_fixes_partition):
         # The only scan of stored keys; what it finds is as small as the update set.
@@ -233,16 +269,13 @@ def write_upsert(
         touched = touched.unionByName(removed.select(*parts))
     affected = partition_values(touched, parts) if parts else []
     if parts and not affected:
-        return []
+        return None
     base = target.where(in_partitions(parts, affected)) if parts else target
     if removed is not None:
         base = base.join(removed.select(*keys), keys, "left_anti").select(*target.columns)
     clustered(merge_rows(base, updates, keys), parts).write.parquet(staging + "/contents")
-    params = {"partition_by": parts, "affected": affected}
-    _record_merge(spark, staging, params)
-    _apply_merge(spark, location, staging, **params)
-    delete_own_path(spark, staging)
-    return affected
+    _record_merge(spark, staging, {"partition_by": parts, "affected": affected})
+    return StagedMerge(staging, parts, affected)
 
 
 def _apply_merge(spark: SparkSession, location: str, staging: str, partition_by: list[str], affected: list[list[str | None]]) -> None:
