@@ -6,8 +6,9 @@
    together through candidates form a neighbourhood.
 3. Within a neighbourhood, packed bits are compared by counting equal ones, corrected for bits that
    agree by chance.  Likely pairs are confirmed on the full shingle sets.  Only the links that join
-   two groups leave the task, never all pairs.  Large neighbourhoods are cut into blocks of bounded
-   size, and each pair of blocks is a task of its own.
+   two groups leave the task, never all pairs.  A large neighbourhood is cut into blocks of bounded size
+   twice, at random, which joins nearly all copies of one text.  What is left are texts that share a band
+   key with another group: those outside the largest group are compared with all others, block by block.
 4. Connected components of the confirmed links are the groups.
 
 With 40 bands of 6 minima, a pair of similarity 0.8 lacks a common band with probability 5e-6.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import annotate, stored
@@ -93,10 +94,11 @@ def estimated_similarity(bits: np.ndarray, one: np.ndarray) -> np.ndarray:
     return 1 - differ / (BANDS * ROWS) * 4 / 3
 
 
-def link_block(texts: pa.Array, bits: np.ndarray, side: np.ndarray, size: int, percent: int) -> np.ndarray:
-    """Group the texts of one block; returns for each the number of the first text of its group.
+def link_block(texts: pa.Array, bits: np.ndarray, side: np.ndarray, labels: np.ndarray, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the groups of one block; returns the rows that stand for a group joined to another, and a row of the latter.
 
-    ``side`` is 0 or 1; where both occur, only texts of unlike sides are compared.
+    Texts of equal ``labels`` are one group from the start.  ``side`` is 0 or 1; where both occur, only texts of
+    unlike sides are compared.
     """
     hashes, offsets = shingles(split_words(texts, lower=True), size)
     sets = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -104,15 +106,15 @@ def link_block(texts: pa.Array, bits: np.ndarray, side: np.ndarray, size: int, p
     starts = np.cumsum(lengths) - lengths
     _, numbers = np.unique(np.concatenate(sets) if sets else hashes, return_inverse=True)
     marked = np.zeros(len(numbers) + 1, bool)
-    group = np.arange(len(texts))
-    two_sided = side.any() and not side.all()
+    _, first, label_of = np.unique(labels, return_index=True, return_inverse=True)
+    group = first[label_of]
+    sides = [np.flatnonzero(side == 0), np.flatnonzero(side == 1)]
+    fewer, more = sorted(sides, key=len)
     least = percent / 100 - MARGIN
-    for i in range(len(texts) - 1):
-        others = np.arange(i + 1, len(texts))
-        likely = (group[others] != group[i]) & (estimated_similarity(bits[i + 1:], bits[i]) >= least)
-        if two_sided:
-            likely &= side[others] != side[i]
-        others = others[likely]
+    for i in fewer if len(fewer) else range(len(texts) - 1):
+        others = more if len(fewer) else np.arange(i + 1, len(texts))
+        others = others[group[others] != group[i]]
+        others = others[estimated_similarity(bits[others], bits[i]) >= least]
         if not len(others):
             continue
         own = numbers[starts[i]:starts[i] + lengths[i]]
@@ -124,11 +126,12 @@ def link_block(texts: pa.Array, bits: np.ndarray, side: np.ndarray, size: int, p
         if len(linked):
             joined = np.unique(np.append(group[linked], group[i]))
             group[np.isin(group, joined)] = joined[0]
-    return group
+    moved = first[group[first] != first]
+    return moved, group[moved]
 
 
-def _confirmed_links(neighbourhoods: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all texts of one group, from rows ``part, id, side, bits, text``."""
+def _confirmed_links(blocks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all texts of one group, from rows ``part, left, right, side, label, id, bits, text``."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -136,11 +139,50 @@ def _confirmed_links(neighbourhoods: DataFrame, size: int, percent: int) -> Data
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
         texts = table.column("text").combine_chunks()
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        group = link_block(texts, bits, table.column("side").to_numpy(), size, percent)
-        joined = group != np.arange(len(ids))
-        return pa.table({"a": ids[joined], "b": ids[group[joined]]})
+        moved, to = link_block(texts, bits, table.column("side").to_numpy(), table.column("label").to_numpy(), size, percent)
+        return pa.table({"a": ids[moved], "b": ids[to]})
 
-    return neighbourhoods.groupBy("part", "left", "right").applyInArrow(run, "a long, b long")
+    return blocks.groupBy("part", "left", "right").applyInArrow(run, "a long, b long")
+
+
+def _blocks(rows: Column) -> Column:
+    """How many blocks the texts for which ``rows`` is true need, at least one."""
+    size = F.sum(F.when(rows, F.octet_length("text")).otherwise(0))
+    return F.greatest(F.ceil(F.greatest(F.count_if(rows) / BLOCK_ROWS, size / BLOCK_BYTES)), F.lit(1)).cast("int")
+
+
+def _random_blocks(members: DataFrame, sized: DataFrame) -> DataFrame:
+    """Every text in one block of its neighbourhood, or, where there are several, in one of each of two random cuts."""
+    cuts = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return (members.join(sized, "component").withColumn("left", F.explode(cuts))
+            .select(F.col("component").alias("part"), "left", F.pmod(F.xxhash64("id", "left"), "blocks").cast("int").alias("right"),
+                    F.lit(0).alias("side"), F.col("id").alias("label"), "id", "bits", "text"))
+
+
+def _open_blocks(members: DataFrame, sized: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of blocks that hold all candidates which lie in different groups of ``known``.
+
+    Texts of the largest group of a neighbourhood meet only those of other groups, which are few among copies.
+    """
+    labels = known.select(F.col("node").alias("id"), F.col("component").alias("label"))
+    members = (members.join(sized.where("blocks > 1").select("component"), "component").join(labels, "id", "left")
+               .withColumn("label", F.coalesce("label", "id")))
+    keyed = members.select("id", "label", F.explode("bands").alias("band"))
+    mixed = keyed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    unsettled = keyed.join(mixed, "band", "left_semi").select("id").distinct()
+    rows = stored(members.drop("bands").join(unsettled, "id", "left_semi"), "open_neighbourhoods")
+
+    largest = (rows.groupBy("component", "label").agg(F.count("*").alias("n"))
+               .groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest")))
+    rows = rows.join(largest, "component").withColumn("main", F.col("label") == F.col("largest"))
+    counts = rows.groupBy("component").agg(_blocks(F.col("main")).alias("mains"), _blocks(~F.col("main")).alias("rests"))
+    # Blocks of the largest group have negative numbers and are not paired with each other.
+    hashed, block, other = F.xxhash64("id"), F.col("block"), F.col("other")
+    return (rows.join(counts, "component")
+            .withColumn("block", F.when(F.col("main"), -1 - F.pmod(hashed, "mains")).otherwise(F.pmod(hashed, "rests")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.when(F.col("main"), 0).otherwise(-F.col("mains")), F.col("rests") - 1)))
+            .select(F.col("component").alias("part"), F.least(block, other).alias("left"), F.greatest(block, other).alias("right"),
+                    (block > other).cast("int").alias("side"), "label", "id", "bits", "text"))
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", *, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -161,16 +203,12 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", *, shingle:
 
     # The list of candidates grows with the corpus, so the texts are joined to it by a shuffle at any size.
     members = (documents.join(near.hint("merge"), documents.id == near.node).drop("node")
-               .join(distinct.select("id", "bits"), "id"))
+               .join(distinct.select("id", "bits", "bands"), "id"))
     members = stored(members, "neighbourhoods")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
-    sized = members.groupBy("component").agg(F.greatest(blocks, F.lit(1)).alias("blocks"))
-    block, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.col("other")
-    parts = (members.join(sized, "component").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.col("component").alias("part"), F.least("block", other).alias("left"), F.greatest("block", other).alias("right"),
-                     (F.col("block") > other).cast("int").alias("side"), "id", "bits", "text"))
-    groups = connected_components(_confirmed_links(parts, shingle, percent))
+    sized = members.groupBy("component").agg(_blocks(F.lit(True)).alias("blocks"))
+    known = connected_components(_confirmed_links(_random_blocks(members, sized), shingle, percent))
+    rest = _confirmed_links(_open_blocks(members, sized, known), shingle, percent)
+    groups = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
     by_text = distinct.select("hash_a", "hash_b", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "hash_a", "hash_b", F.coalesce("component", "id").alias("component"))
