@@ -139,6 +139,11 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
         target, root = open_folder(folder)
         target.create_dir(root, recursive=True)
         names = [part.split()[0] for part in INDEX.split(", ")]
+
+        def finished(writer: BundleWriter) -> pa.RecordBatch:
+            ids, *places = zip(*writer.close())
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(p) for p in places)], names=names)
+
         writer = None
         for part in slices(batches, "payload"):
             for row in part.to_pylist():
@@ -146,11 +151,10 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                 digest = payload_digest(row["payload"])
                 writer.add(row["page_id"], encode_record(row["page_id"], row["url"], row["payload"], digest, row["refers_to"]))
             if writer and writer.written >= BUNDLE_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*writer.close())], names=names)
+                yield finished(writer)
                 writer = None
         if writer:
-            columns = list(zip(*writer.close()))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c) for c in columns[1:])], names=names)
+            yield finished(writer)
 
     return stored(linked.mapInArrow(run, INDEX), "warc_index")
 
