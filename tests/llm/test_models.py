@@ -104,14 +104,46 @@ def test_language_model_losses(spark):
     rng = random.Random(3)
     good = [" ".join(sentence(rng, 50)) for _ in range(30)]
     texts = [*odd_texts(), *good, *(noisy(rng, 50) for _ in range(60))]
-    vocabulary, target, background = lm_scoring.fit(table(spark, texts), good)
-    assert target.single.sum() == pytest.approx(1) and background.single.sum() == pytest.approx(1)
-    numbers = np.concatenate([vocabulary.tokens(pa.array([t], pa.string()))[0] for t in texts])
-    share = np.bincount(numbers, minlength=len(vocabulary)) / len(numbers)
-    assert np.allclose(background.single, share, atol=1e-3)  # counted over every document
-    rows = lm_scoring.cross_entropy_difference(table(spark, texts), vocabulary, target, background).orderBy("doc_id").collect()
+    trusted = spark.range(len(odd_texts()), len(odd_texts()) + 30).toDF("doc_id")
+    rows = lm_scoring.cross_entropy_difference(table(spark, texts), trusted).orderBy("doc_id").collect()
     scores = [r.score for r in rows]
     assert all(r.score == pytest.approx(r.background_loss - r.target_loss) for r in rows)
     assert min(scores[len(odd_texts()):-60]) > max(scores[-60:])
     assert [r.score for r in rows if not r.n_words] == [0, 0, 0, 0]
-    assert lm_scoring.cross_entropy_difference(table(spark, []), *lm_scoring.fit(table(spark, []), [])).count() == 0
+    assert lm_scoring.cross_entropy_difference(table(spark, []), trusted).count() == 0
+    assert {r.score for r in lm_scoring.cross_entropy_difference(table(spark, texts), trusted.limit(0)).collect()} == {0}
+
+
+def test_language_models_sum_to_one():
+    entries = lm_scoring.Entries.of(pa.array(["a b", "a c", "a a", "b a", "c a"]))
+    every, target = np.ones(5, bool), np.array([True, True, False, True, False])
+    both = lm_scoring.losses(entries, ~every, entries.counts(every), entries.counts(target))
+    for loss in both:  # first words of the texts are a, a, a, b, c
+        assert np.exp(-loss[[0, 6, 8]]).sum() == pytest.approx(1)
+
+
+def test_language_models_count_every_trusted_text_and_pair(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(rng.randint(1, 9))) for _ in range(9_000)]
+    counts = [collections.Counter(), collections.Counter()]
+    for i, text in enumerate(texts):
+        words = text.split()
+        for count in counts[:2 if i < 7_000 else 1]:
+            count.update([*words, *zip(words, words[1:])])
+            count[None] += len(words)
+    corpus, target = counts
+
+    def brute(words):
+        sums = [0.0, 0.0]
+        for before, word in zip([None, *words], words):
+            pair, scale = (before, word) if before else word, target[None] / corpus[None]
+            single = corpus[word] / corpus[None]
+            mixed = 0.9 * target[word] / target[None] + 0.1 * single
+            sums[0] -= np.log((target[pair] + 20 * mixed) / (target[before] + 20))
+            sums[1] -= np.log((corpus[pair] * scale + 20 * single) / (corpus[before] * scale + 20))
+        return [s / len(words) for s in sums]
+
+    frame = table(spark, texts)
+    rows = lm_scoring.cross_entropy_difference(frame, frame.where("doc_id < 7000")).where("doc_id >= 7000").collect()
+    assert len(rows) == 2_000
+    assert np.allclose([[r.target_loss, r.background_loss] for r in rows], [brute(texts[r.doc_id].split()) for r in rows])

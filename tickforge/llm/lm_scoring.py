@@ -1,10 +1,14 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both are bigram models over words with one vocabulary: the words that occur at least twice in the target
-texts, and one entry for all others.  The target model is counted over a bounded sample of trusted texts,
-the background model over every document of the corpus, then scaled to as many words as the target has,
-so that smoothing weighs alike in both.  Pairs of words are counted in a fixed number of hashed cells,
-which bounds the models' size; pairs that share a cell share it in both models.
+Both are bigram models over words.  The target model is counted over all trusted documents, the background
+model over every document of the corpus, then scaled to as many words as the target has, so that smoothing
+weighs alike in both.  A word that the target lacks keeps a part of its background probability.  A trusted
+document is scored without its own share in the target, so it has no lead over others of its kind.
+
+Words and pairs are counted exactly, each under its own 64-bit hash.  Documents are dealt to blocks of bounded
+size.  A block sends each of its distinct words and pairs once, with its count, to a bucket chosen by the hash.
+The bucket adds up the counts of all blocks and sends the sums back.  So no task holds the whole model, and a
+common pair costs one number for each block.
 
 A document's losses are mean negative log probabilities of its words (in nats), and its score is background
 loss minus target loss: the higher, the more it reads like the target.  Texts without words score 0.
@@ -12,104 +16,162 @@ loss minus target loss: the higher, the more it reads like the target.  Texts wi
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickforge.llm.batches import annotate
-from tickforge.llm.samples import count_cells, labelled_texts
-from tickforge.llm.words import mix, split_words, sum_by_text
+from tickforge.llm.words import split_words, sum_by_text, windows
 
-#: Cells for pairs of words.
-PAIR_CELLS = 1 << 18
-#: Trusted texts that the target model is counted over at most.
-TARGET_ROWS = 5_000
+#: Text in a block, and the fewest blocks, which spread a small corpus over many tasks.
+BLOCK_BYTES, LEAST_BLOCKS = 8 << 20, 64
 #: Weight of the single-word distribution against the counts of a pair.
 SMOOTHING = 20.0
+#: Share of the background in the target's single-word distribution.
+BACKGROUND_SHARE = 0.1
 
 
 @dataclass
-class Vocabulary:
-    """Known words as sorted hashes; a word's number is its place, the last number stands for all others."""
+class Entries:
+    """Distinct words and pairs of some texts as sorted hashes, and the place there of each running word.
+
+    The first entry, 0, is the empty history, which occurs once for each word.  It comes before the first word of a
+    text, whose pair is the word alone.
+    """
 
     hashes: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    before: np.ndarray
+    first: np.ndarray  # number of each text's first word, and the number of all words
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Vocabulary:
-        hashes, counts = np.unique(split_words(texts, lower=True).hashes(), return_counts=True)
-        return cls(hashes[counts > 1])
-
-    def __len__(self) -> int:
-        return len(self.hashes) + 1
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number of each word, the cell of each word and its predecessor, and the offset of each text's words."""
+    def of(cls, texts: pa.Array) -> Entries:
         words = split_words(texts, lower=True)
-        hashes = words.hashes()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
-        known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
-        numbers = np.where(known, at, len(self.hashes))
-        before = np.concatenate([[0], numbers[:-1] + 1])[:len(numbers)]
-        before[words.first[:-1][words.per_text > 0]] = 0  # a text starts afresh
-        pairs = mix((before * len(self) + numbers + 1).astype(np.uint64)) & np.uint64(PAIR_CELLS - 1)
-        return numbers, pairs.astype(np.int64), words.first
-
-    def counted(self, texts: pa.Array) -> np.ndarray:
-        """Cells to count: words first, then pairs."""
-        numbers, pairs, _ = self.tokens(texts)
-        return np.concatenate([numbers, len(self) + pairs])
-
-
-@dataclass
-class BigramModel:
-    single: np.ndarray  # probability of each word
-    word: np.ndarray  # count of each word
-    pair: np.ndarray  # count of each cell
-
-    @classmethod
-    def counted(cls, counts: np.ndarray, size: int, total: float) -> BigramModel:
-        """From counts of words and pairs, scaled to ``total`` words."""
-        scaled = counts * (total / max(1, counts[:size].sum()))
-        return cls((scaled[:size] + 1 / size) / (scaled[:size].sum() + 1), scaled[:size], scaled[size:])
-
-    def loss(self, numbers: np.ndarray, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it."""
-        before = np.concatenate([[0.0], self.word[numbers[:-1]]])[:len(numbers)]
-        starts = first[:-1][np.diff(first) > 0]
+        single = words.hashes()
+        starts = words.first[:-1][words.per_text > 0]
+        pairs = np.concatenate([single[:1], windows(single, 2)])
+        pairs[starts] = single[starts]
+        hashes, places = np.unique(np.concatenate([np.zeros(1, np.uint64), single, pairs]), return_inverse=True)
+        word, pair = places[1:len(single) + 1], places[len(single) + 1:]
+        before = np.concatenate([[0], word[:-1]])[:len(word)]
         before[starts] = 0
-        seen = np.minimum(self.pair[pairs], before)  # a cell can hold other pairs too
-        return -np.log((seen + SMOOTHING * self.single[numbers]) / (before + SMOOTHING))
-
-
-def fit(documents: DataFrame, trusted: list[str]) -> tuple[Vocabulary, BigramModel, BigramModel]:
-    """The vocabulary, the target model of ``trusted`` texts and the background model of all ``documents``."""
-    texts = pa.array(trusted, pa.string())
-    vocabulary = Vocabulary.of(texts)
-    size = len(vocabulary) + PAIR_CELLS
-    target = np.bincount(vocabulary.counted(texts), minlength=size)
-    total = target[:len(vocabulary)].sum()
-    background = count_cells(documents, vocabulary.counted, size)
-    return vocabulary, BigramModel.counted(target, len(vocabulary), total), BigramModel.counted(background, len(vocabulary), total)
-
-
-def cross_entropy_difference(documents: DataFrame, vocabulary: Vocabulary, target: BigramModel, background: BigramModel,
-                             key: str = "doc_id") -> DataFrame:
-    """For each document ``n_words``, its mean ``target_loss`` and ``background_loss``, and their difference ``score``."""
-
-    def run(texts: pa.Array) -> list:
-        numbers, pairs, first = vocabulary.tokens(texts)
-        n = np.diff(first)
-        losses = [sum_by_text(model.loss(numbers, pairs, first), first) / np.maximum(n, 1) for model in (target, background)]
-        return [n.astype(np.int64), *losses, losses[1] - losses[0]]
-
-    return annotate(documents, run, "n_words long, target_loss double, background_loss double, score double", keys=[key])
+        return cls(hashes, word, pair, before, words.first)
+
+    def of_words(self, chosen: np.ndarray) -> np.ndarray:
+        """For each word of ``chosen`` texts its flag."""
+        return np.repeat(chosen, np.diff(self.first))
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each entry occurs in ``chosen`` texts (a flag for each text)."""
+        words = self.of_words(chosen)
+        places = np.concatenate([self.word[words], self.pair[words & (self.before > 0)]])
+        counts = np.bincount(places, minlength=len(self.hashes))
+        counts[0] = words.sum()
+        return counts
+
+    def own_counts(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """For each word's ``word``, ``pair``, ``before`` and the empty history: its count in the word's own text, if chosen."""
+        words = np.flatnonzero(self.of_words(chosen))
+        out = [np.zeros(len(self.word), np.int64) for _ in range(4)]
+        if len(words):
+            lengths = np.diff(self.first)
+            text = np.repeat(np.arange(len(lengths)), lengths)[words] * len(self.hashes)
+            followed = self.before[words] > 0
+            known, counts = np.unique(np.concatenate([text + self.word[words], (text + self.pair[words])[followed]]), return_counts=True)
+            out[3][words] = np.repeat(lengths, lengths)[words]
+            for values, places in zip(out, (self.word, self.pair, self.before)):
+                at = np.minimum(np.searchsorted(known, text + places[words]), len(known) - 1)
+                values[words] = np.where(places[words] > 0, counts[at], out[3][words])
+        return out
+
+
+def losses(entries: Entries, trusted: np.ndarray, corpus: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Negative log probability of each word under the target and the background, from the counts of all entries in both."""
+    own_word, own_pair, own_before, own_words = entries.own_counts(trusted)
+    size = target[0] - own_words
+    scale = size / max(1, corpus[0])
+    single = corpus[entries.word] / max(1, corpus[0])
+    background = (corpus[entries.pair] * scale + SMOOTHING * single) / (corpus[entries.before] * scale + SMOOTHING)
+    found = (target[entries.word] - own_word) / np.maximum(size, 1)
+    single = np.where(size > 0, (1 - BACKGROUND_SHARE) * found + BACKGROUND_SHARE * single, single)
+    predicted = (target[entries.pair] - own_pair + SMOOTHING * single) / (target[entries.before] - own_before + SMOOTHING)
+    return -np.log(predicted), -np.log(background)
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between ``cuts``, each compressed: most counts are small."""
+    return pa.array([zlib.compress(values[a:b].tobytes(), 1) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(zlib.decompress(part) for part in column.to_pylist()), np.int64)
+
+
+def _documents(table: pa.Table, key: str) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Ids and texts of a block's documents, and whether each is trusted; rows that only name a trusted id are left out."""
+    named = table.column("_trusted")
+    good, table = table.filter(named).column(key), table.filter(pc.invert(named)).combine_chunks()
+    ids, texts = (column.chunk(0) if column.num_chunks else pa.array([], column.type) for column in (table.column(key), table.column("_text")))
+    return ids, texts, pc.is_in(ids, good.drop_null()).to_numpy(zero_copy_only=False)
+
+
+def cross_entropy_difference(documents: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """For each document ``n_words``, its mean ``target_loss`` and ``background_loss``, and their difference ``score``.
+
+    ``trusted`` holds the ids of the documents that make up the target, in its column ``key``.
+    """
+    size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
+    edges = np.array([(i << 64) // blocks for i in range(1, blocks)], np.uint64)
+    # Trusted ids travel as rows of their own to the block of their document, so texts are sent only once.
+    rows = documents.select(key, F.col("text").cast("string").alias("_text"), F.lit(False).alias("_trusted")).unionByName(
+        trusted.where(F.col(key).isNotNull()).select(F.col(key).cast(documents.schema[key].dataType), F.lit(None).cast("string").alias("_text"),
+                                                     F.lit(True).alias("_trusted")))
+    spread = F.xxhash64(key, F.when(F.col(key).isNull(), F.col("_text")))
+    dealt = rows.select(F.pmod(spread, F.lit(blocks)).alias("_block"), key, "_text", "_trusted")
+
+    def count(table: pa.Table) -> pa.Table:
+        _, texts, chosen = _documents(table, key)
+        entries = Entries.of(texts)
+        cuts = np.concatenate([[0], np.searchsorted(entries.hashes, edges), [len(entries.hashes)]])
+        filled = np.flatnonzero(np.diff(cuts))
+        cuts = np.append(cuts[filled], len(entries.hashes))
+        return pa.table({"_block": np.full(len(filled), table.column("_block")[0].as_py()), "bucket": filled,
+                         "hashes": pa.array([entries.hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                         "corpus": _packed(entries.counts(np.ones(len(texts), bool)), cuts), "target": _packed(entries.counts(chosen), cuts)})
+
+    def add(table: pa.Table) -> pa.Table:
+        hashes = table.column("hashes").to_pylist()
+        cuts = np.cumsum([0, *(len(h) // 8 for h in hashes)])
+        known, places = np.unique(np.frombuffer(b"".join(hashes), np.uint64), return_inverse=True)
+        sums = {}
+        for name in ("corpus", "target"):
+            total = np.bincount(places, _unpacked(table.column(name)), len(known)).astype(np.int64)
+            sums[name] = _packed(total[places], cuts)
+        return pa.table({"_block": table.column("_block"), "bucket": table.column("bucket"), **sums})
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        ids, texts, chosen = _documents(table, key)
+        entries, sums = Entries.of(texts), sums.sort_by("bucket")
+        n = np.diff(entries.first)
+        both = losses(entries, chosen, _unpacked(sums.column("corpus")), _unpacked(sums.column("target")))
+        target, background = (sum_by_text(loss, entries.first) / np.maximum(n, 1) for loss in both)
+        return pa.table({key: ids, "n_words": n.astype(np.int64), "target_loss": target, "background_loss": background,
+                         "score": background - target})
+
+    counted = dealt.groupBy("_block").applyInArrow(count, "_block long, bucket long, hashes binary, corpus binary, target binary")
+    summed = counted.groupBy("bucket").applyInArrow(add, "_block long, bucket long, corpus binary, target binary")
+    fields = T._parse_datatype_string("n_words long, target_loss double, background_loss double, score double").fields
+    return dealt.groupBy("_block").cogroup(summed.groupBy("_block")).applyInArrow(score, T.StructType([documents.schema[key], *fields]))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like documents labelled good and harmless than like the corpus."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0")
-    return cross_entropy_difference(documents, *fit(documents, labelled_texts(documents, good, "quality", TARGET_ROWS)[0]))
+    return cross_entropy_difference(spark.read.parquet(f"{folder}/documents.parquet"), good)
