@@ -5,8 +5,8 @@ scales the cells' words to each set of target shares in turn until all are met,
 are suffice: no cell can give more than it has.  A cell's words divided by those it has is the probability
 of each of its documents, and a hash of the id decides whether a document is taken, so runs agree.
 
-Sources and languages beyond the largest ones share one target, which bounds the number of cells whatever
-the data.  Null is a value of its own.  A document without an id gets the draw of a null; rows that repeat
+Every source and every language has a target of its own, and null is a value like others.  The driver holds
+the table of cells, one number and three names for each, but no documents.  A document without an id gets the draw of a null; rows that repeat
 an id share their draw.  A cell without any words gives no documents.
 """
 
@@ -23,9 +23,8 @@ from tickforge.llm.words import split_words
 
 TOPICS, TOPIC_CELLS = 8, 256
 TOPIC_ROWS = 3_000
-#: Sources and languages with a target of their own.
-SOURCES, LANGUAGES = 1_000, 50
-OTHERS = "(others)"
+#: Tables of cells up to this size are sent to every task; documents are shuffled to larger ones.
+BROADCAST_BYTES = 32 << 20
 #: Share of the corpus's words to keep.
 KEPT_SHARE = 0.7
 #: Targets are the shares found, raised to this power: large sources, languages and topics give way to small ones.
@@ -98,14 +97,6 @@ def _cells(documents: DataFrame, columns: list[str], centres: np.ndarray) -> Dat
     return annotate(named, run, "n_words long, topic long", keys=["row", "source", "lang"])
 
 
-def _grouped(cells: DataFrame, kept: dict[str, list[str]]) -> DataFrame:
-    """Sources and languages without a target of their own go together under the name OTHERS."""
-    for column, values in kept.items():
-        own = F.array_contains(F.lit(values), F.col(column)) if values else F.lit(False)
-        cells = cells.withColumn(column, F.when(F.col(column).isNull() | own, F.col(column)).otherwise(F.lit(OTHERS)))
-    return cells
-
-
 def sample_mixture(documents: DataFrame, columns: list[str], *, key: str = "doc_id", targets: dict[str, dict] | None = None,
                    kept_share: float = KEPT_SHARE) -> DataFrame:
     """For each document ``row``, a struct of its ``columns``, its cell, ``n_words``, ``probability`` and ``taken``.
@@ -117,29 +108,24 @@ def sample_mixture(documents: DataFrame, columns: list[str], *, key: str = "doc_
     targets = targets or {}
     centres = learn_topics(sample_texts(documents.select("text", F.lit(1).alias("any")), "any", TOPIC_ROWS)[0])
     sums = _cells(documents, [key], centres).groupBy("source", "lang", "topic").agg(F.sum("n_words").alias("n"))
-    sums = stored(sums, "mixture_cells")
-    kept = {}
-    for column, most in (("source", SOURCES), ("lang", LANGUAGES)):
-        largest = sums.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), column).limit(most)
-        kept[column] = [str(v) for v in targets[column]] if column in targets else [row[0] for row in largest.collect()]
-    rows = _grouped(sums, kept).groupBy(*DIMENSIONS).agg(F.sum("n").alias("n")).orderBy(*DIMENSIONS).collect()
-
-    available = np.array([row.n for row in rows], float)
+    cells = stored(sums, "mixture_cells").orderBy(*DIMENSIONS).toArrow()
+
+    available = cells.column("n").to_numpy().astype(float)
     places, shares = [], []
     for dimension in DIMENSIONS:
         if targets and dimension not in targets:
             continue
-        values = sorted({row[dimension] for row in rows}, key=lambda v: (v is None, v))
-        places.append(np.array([values.index(row[dimension]) for row in rows], np.int64))
+        encoded = cells.column(dimension).combine_chunks().dictionary_encode(null_encoding="encode")
+        values = encoded.dictionary.to_pylist()
+        places.append(encoded.indices.to_numpy())
         found = np.bincount(places[-1], available, len(values))
         shares.append(np.array([targets[dimension].get(v, 0.0) for v in values], float) if dimension in targets else flattened(found))
     taken = fit_cells(available, places, shares, kept_share * available.sum())
-    rates = documents.sparkSession.createDataFrame(
-        [(row.source, row.lang, row.topic, float(t / max(row.n, 1))) for row, t in zip(rows, taken)],
-        "to_source string, to_lang string, to_topic long, probability double")
+    fitted = pa.table({**{f"to_{d}": cells.column(d) for d in DIMENSIONS}, "probability": taken / np.maximum(available, 1)})
+    rates = documents.sparkSession.createDataFrame(fitted, "to_source string, to_lang string, to_topic long, probability double")
     same = [F.col(d).eqNullSafe(F.col(f"to_{d}")) for d in DIMENSIONS]
-    # One row for each cell: at most (SOURCES + 2) * (LANGUAGES + 2) * TOPICS.
-    rated = _grouped(_cells(documents, list(dict.fromkeys([key, *columns])), centres), kept).join(F.broadcast(rates), same, "left")
+    rated = _cells(documents, list(dict.fromkeys([key, *columns])), centres).join(
+        F.broadcast(rates) if fitted.nbytes <= BROADCAST_BYTES else rates, same, "left")
     return rated.select("row", *DIMENSIONS, "n_words", "probability", (draw(f"row.{key}") < F.col("probability")).alias("taken"))
 
 
