@@ -1,9 +1,10 @@
 """Find passwords, keys and tokens in documents.
 
 Known formats are matched by patterns.  Beside them, source code and configuration is lexed into names and
-the literals given to them.  A name that is given another name takes over its literal, so in
+the literals given to them.  Private keys in PEM form are found under any name.  A name that is given another name takes over its literal, so in
 ``x = "..."; password = x`` the literal of ``x`` belongs to ``password``.  Each literal is scored by the most
-sensitive name that it reaches and by how random it looks.
+sensitive name that it reaches and by how random it looks; under a name that surely holds a secret, any
+literal counts that is no placeholder.
 
 Positions count characters (code points).  Null counts as an empty text and has no findings.
 """
@@ -29,9 +30,15 @@ HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 PAIR = re.compile(r"""(?a)(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]*+[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
                   r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]]++))""")
 #: Parts of names that mark a secret, and how surely.
-SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
+SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.95, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
              "token": 0.9, "apikey": 1.0, "private": 0.7, "auth": 0.7, "key": 0.6, "pass": 0.7}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
+#: Names from this sensitivity on hold secrets whatever the literal looks like; one with white space must have a name of
+#: full sensitivity, since ``pwd`` also names a working directory.
+SURE = 0.95
+PEM = re.compile(r"(?s)-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----).)*+-----END [A-Z ]*PRIVATE KEY-----")
+#: Whole literals that stand for a value given elsewhere, and addresses.
+PLACEHOLDER = re.compile(r"(?as)\$\{.*\}|\$\(.*\)|\$(?:[A-Z_][A-Z0-9_]*|[a-z_]+)|<[^<>]*>|\{.*\}|%\(\w+\)s|https?://.*|(?i:change_?me)|(.)\1*")
 THRESHOLD = 0.5
 LEAST_LENGTH = 8
 
@@ -59,23 +66,34 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 3.0) * (1.0 if kinds > 1 else 0.5)
 
 
+def is_secret(literal: str, named: float) -> bool:
+    """Whether a literal is a secret, given the sensitivity of its name."""
+    if len(literal) < LEAST_LENGTH or PLACEHOLDER.fullmatch(literal):
+        return False
+    return named >= (1.0 if any(c.isspace() for c in literal) else SURE) or named * randomness(literal) >= THRESHOLD
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Ranges of literals that reach a sensitive name and look random."""
+    """Ranges of literals that reach a surely sensitive name, or a sensitive one and look random."""
+    pairs = list(PAIR.finditer(text))
+    assigned = {match[1] for match in pairs}
     holds: dict[str, tuple[int, int]] = {}
     score: dict[tuple[int, int], float] = {}
-    for match in PAIR.finditer(text):
+    for match in pairs:
         group = match.lastindex
         value = match[group]
         if group == 4 and value in holds:  # another name: its literal spreads to this one
             place = holds[value]
-        elif group == 4 and value.isidentifier() and not any(c.isdigit() for c in value):
+        elif group == 4 and value.isidentifier() and not any(c.isdigit() for c in value) and (
+                sensitivity(match[1]) < SURE or value in assigned or sensitivity(value) or text[match.end():match.end() + 1] in ("(", "[")):
+            # A variable, a parameter or a call.
             holds.pop(match[1], None)
             continue
         else:
             place = match.span(group)
         holds[match[1]] = place
         score[place] = max(score.get(place, 0.0), sensitivity(match[1]))
-    return [p for p, named in sorted(score.items()) if named and named * randomness(text[p[0]:p[1]]) >= THRESHOLD]
+    return [p for p, named in sorted(score.items()) if named and is_secret(text[p[0]:p[1]], named)]
 
 
 def find_secrets(text: str | None) -> list[Finding]:
@@ -92,6 +110,10 @@ def find_secrets(text: str | None) -> list[Finding]:
     if ("=" in text or ":" in text) and any(part in lowered for part in SENSITIVE):
         known = [(f.start, f.end) for f in found]
         found += [Finding(a, 3, b, a) for a, b in named_literals(text) if not any(s <= a and b <= e for s, e in known)]
+    if "PRIVATE KEY-----" in text:
+        known = [(f.start, f.end) for f in found]
+        found += [Finding(m.start(), 3, m.end(), m.start()) for m in PEM.finditer(text)
+                  if not any(s <= m.start() and m.end() <= e for s, e in known)]
     return sorted(found)
 
 
