@@ -1,11 +1,11 @@
 """Group documents whose sets of word shingles are nearly equal.
 
 1. Each text gets a MinHash signature: the smallest of its shingle hashes under many hash functions.
-   Runs of minima make band keys; of each minimum only the two lowest bits are kept beside them.
+   Runs of minima make band keys; of each minimum only two bits of its hash are kept beside them.
 2. Equal texts collapse into one row.  Texts that share a band key are candidates, and those that hang
    together through candidates form a neighbourhood.
 3. Within a neighbourhood, packed bits are compared by counting equal ones, corrected for bits that
-   agree by chance.  Likely pairs are confirmed on the full shingle sets.  Only the links that join
+   agree by chance.  Likely pairs, and all pairs of short texts, are confirmed on the full shingle sets.  Only the links that join
    two groups leave the task, never all pairs.  A large neighbourhood is cut into blocks of bounded size
    twice, at random, which joins nearly all copies of one text.  What is left are texts that share a band
    key with another group: those outside the largest group are compared with all others, block by block.
@@ -34,6 +34,8 @@ from tickforge.llm.words import Words, mix, ranges, split_words, window_starts,
 BANDS, ROWS = 40, 6
 #: Estimates come from BANDS * ROWS bit pairs; this is five standard errors at a similarity of 0.8.
 MARGIN = 0.155
+#: Texts of up to so many shingles are compared in full without an estimate, which strays further for small sets.
+SHORT = 32
 BLOCK_ROWS, BLOCK_BYTES = 4_000, 24 << 20
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -78,7 +80,9 @@ def signatures(documents: DataFrame, key: str, size: int) -> DataFrame:
         keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + minima[:, row::ROWS])
-        planes = [np.packbits((minima >> np.uint32(bit)) & np.uint32(1), axis=1) for bit in (0, 1)]
+        # Low bits of the minima themselves agree for the same shingles under every function; mixed ones do not.
+        mixed = mix(minima.astype(np.uint64))
+        planes = [np.packbits(((mixed >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8), axis=1) for bit in (0, 1)]
         planes = np.hstack([np.pad(p.astype(np.uint8), ((0, 0), (0, -p.shape[1] % 8))) for p in planes])
         bands = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64)))
         return [distinct, _text_hash(words, 0), _text_hash(words, 1), bands, pa.array([p.tobytes() for p in planes], pa.binary())]
@@ -114,7 +118,8 @@ def link_block(texts: pa.Array, bits: np.ndarray, side: np.ndarray, labels: np.n
     for i in fewer if len(fewer) else range(len(texts) - 1):
         others = more if len(fewer) else np.arange(i + 1, len(texts))
         others = others[group[others] != group[i]]
-        others = others[estimated_similarity(bits[others], bits[i]) >= least]
+        likely = estimated_similarity(bits[others], bits[i]) >= least
+        others = others[likely | (np.maximum(lengths[others], lengths[i]) <= SHORT)]
         if not len(others):
             continue
         own = numbers[starts[i]:starts[i] + lengths[i]]
