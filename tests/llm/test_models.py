@@ -25,6 +25,13 @@ def test_languages_held_out(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows) and np.mean([r.accepted for r in rows]) > 0.97
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    rare = {f"r{k}": f"{chr(0x3b1 + k) * 3} {chr(0x3b2 + k) * 2}" for k in range(10)}
+    rows = [(i, f"common words {i % 7 * 'a'}", "common") for i in range(12_000)] + [(20_000 + i, t, x) for i, (x, t) in enumerate(rare.items())]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([*rare.values(), "common words"])[0] == [*rare, "common"]
+
+
 def test_languages_of_odd_texts(spark):
     model = language_id.LanguageModels.train(["the cat and the dog"] * 3 + ["le chat et le chien"] * 3, ["en"] * 3 + ["fr"] * 3)
     texts = [*odd_texts(), "12 34 !!", "THE DOG"]

@@ -1,6 +1,6 @@
 """Identify the language of whole texts with character models.
 
-One interpolated Kneser-Ney model per language is trained on a bounded sample of labelled texts.  All
+One interpolated Kneser-Ney model per language is trained on a bounded sample of its labelled texts.  All
 models share sorted arrays of n-gram hashes, each with one column of log probabilities per language, so
 one search serves every language.  The language under which a text has the lowest cross-entropy per
 character wins.
@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import annotate
-from tickforge.llm.samples import fold, sample_texts
+from tickforge.llm.samples import fold, sample_each
 from tickforge.llm.words import mix
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Labelled texts to learn from at most; one in five of them calibrates.
-TRAINING_ROWS = 2_500
+#: Labelled texts to learn from, shared evenly by all languages, of which each may have LEAST_ROWS; one in five calibrates.
+TRAINING_ROWS, LEAST_ROWS = 2_500, 50
 UNKNOWN = "und"
 SPACE = 32
 
@@ -174,13 +174,15 @@ def _counts(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def fit(documents: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModels | None:
-    """Learn from at most ``rows`` texts of ``documents`` and their column ``lang``; None if there are none."""
-    texts, languages = sample_texts(documents, "lang", rows)
+    """Learn every language in column ``lang`` of ``documents`` from its share of ``rows`` texts; None if there are none."""
+    texts, languages, ranks = sample_each(documents, "lang", rows, LEAST_ROWS)
     if not texts:
         return None
-    model = LanguageModels.train([t for i, t in enumerate(texts) if i % 5 or len(texts) < 5],
-                                 [x for i, x in enumerate(languages) if i % 5 or len(texts) < 5])
-    model.calibrate(texts[::5], languages[::5])
+    # The first four texts of a language are always trained on, so that a rare one is learned too.
+    trained = [i for i, rank in enumerate(ranks) if rank % 5]
+    unseen = [i for i, rank in enumerate(ranks) if rank % 5 == 0] or trained[::5]
+    model = LanguageModels.train([texts[i] for i in trained], [languages[i] for i in trained])
+    model.calibrate([texts[i] for i in unseen], [languages[i] for i in unseen])
     return model
 
 

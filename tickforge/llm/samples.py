@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import slices
@@ -30,6 +30,24 @@ def sample_texts(documents: DataFrame, value: str, rows: int) -> tuple[list[str]
     return taken.column("text").to_pylist(), taken.column(value).to_pylist()
 
 
+def sample_each(documents: DataFrame, value: str, rows: int, least: int, key: str = "doc_id") -> tuple[list[str], list, list[int]]:
+    """Texts of every ``value``, the values, and each text's rank among those of its value, in a repeatable random order.
+
+    The values share ``rows`` evenly, but each may have ``least`` texts.  Texts over SAMPLE_CHARS characters are cut there.
+    """
+    usable = documents.where(F.col("text").isNotNull() & F.col(value).isNotNull()).select(
+        F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.col(value).alias("_value"), F.xxhash64(key, "text").alias("_hash"))
+    found = usable.groupBy("_value").agg(F.count("*").alias("n")).toArrow()
+    each = max(least, rows // max(1, found.num_rows))
+    counts = documents.sparkSession.createDataFrame(found, usable.select("_value", F.lit(0).cast("long").alias("n")).schema)
+    # Only texts with a low hash are sent on to be ranked: about twice as many as needed for each value.
+    low = F.pmod("_hash", F.lit(1 << 40)) <= F.lit(float(1 << 40)) * (2 * each + 100) / F.col("n")
+    order = Window.partitionBy("_value").orderBy(F.pmod("_hash", F.lit(1 << 40)), "text")
+    taken = (usable.join(F.broadcast(counts), "_value").where(low).withColumn("rank", F.row_number().over(order))
+             .where(F.col("rank") <= each).orderBy("_hash", "text", "_value").select("text", "_value", "rank").toArrow())
+    return tuple(taken.column(name).to_pylist() for name in ("text", "_value", "rank"))
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, value: str, rows: int) -> tuple[list[str], list]:
     """Texts and labels for at most ``rows`` labelled ids, chosen by a hash of the id."""
     chosen = (labels.where(F.col(value).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(value).alias("_value"))
