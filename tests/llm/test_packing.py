@@ -46,9 +46,10 @@ def test_tokens_equal_the_tokenizer_on_whole_texts(spark, monkeypatch):
     texts = [t or "" for t in odd_texts()] + [
         "It's  we'RE\tDON'T 's 12345 a b c x\x1cy \x85z <|endoftext|>a <|startoftext|> ΣΑΣ é ́e  ", " " * 200 + "x" * 200,
         "".join(rng.choice(" \n'.,a1é☃𝔘́İ　") for _ in range(2_000))]
-    for text in texts:
-        tokens = np.frombuffer(packing.tokenize(text.encode(), words), "<u4")
-        assert tokens.tolist() == whole.encode(text, add_special_tokens=False).ids, text[:80]
+    for group in ([t] for t in texts), (texts[i:i + 3] for i in range(len(texts))):
+        for some in group:
+            for text, tokens in zip(some, words.tokenize([t.encode() for t in some]), strict=True):
+                assert np.frombuffer(tokens, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:80]
 
 
 def test_rows_of_every_document(spark):

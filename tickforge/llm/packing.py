@@ -18,11 +18,13 @@ that share an id are packed one by one.  An empty table gives no sequences.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,29 +38,66 @@ END_OF_TEXT = 2
 #: Part of a piece's share of a sequence that may stay empty before the piece is cut.
 SLACK = 1 / 32
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose tokens a Python worker remembers.
-REMEMBERED = 500_000
-#: Characters that are split and looked up at a time, and pieces that are sent to Spark at a time.
+#: Words whose tokens a Python worker remembers, in about 200 MB.
+REMEMBERED = 1_000_000
+#: Bytes of text that are split into words at a time, and pieces that are sent to Spark at a time.
 STRETCH, SENT = 1 << 20, 2_000
+SPACE = re.compile(rb"\s")
+STOP = re.compile(rb"[.,](?<=[A-Za-z].)(?=\s)")
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
-class WordTokens(dict):
-    """UTF-8 word -> its tokens as little-endian 32-bit ids.  Words are looked up in the tokenizer once."""
+class WordTokens:
+    """Tokens of words, as little-endian 32-bit ids.  Most words of a corpus repeat, so a worker remembers them.
+
+    Only for tokenizers that ignore case, and whose tokens cross neither white space nor the end of a word.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = tokens = b"".join(i.to_bytes(4, "little") for i in ids)
-        return tokens
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenize the words that are not known yet, all in one call."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = words
+        new = list(new)
+        encoding = self.tokenizer.encode([word.decode() for word in new], is_pretokenized=True, add_special_tokens=False)
+        tokens = np.array(encoding.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))).tolist()
+        self.known.update((word, tokens[a:b]) for word, a, b in zip(new, [0, *ends], ends))
+
+    def tokenize(self, texts: list[bytes]) -> list[bytes]:
+        """Tokens of each text."""
+        if sum(map(len, texts)) > 2 * STRETCH:
+            return [b"".join(self._tokenize([part])[0] for part in stretches(text)) for text in texts]
+        return self._tokenize(texts)
+
+    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+        words = [simplified(text).split() for text in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, line)) for line in words]
+
+
+def simplified(text: bytes) -> bytes:
+    """The text with fewer different words but the same tokens: in lower case, with stops and commas apart from words."""
+    return STOP.sub(rb" \g<0>", text if b"<|" in text else text.lower())  # names of special tokens have a case
+
+
+def stretches(text: bytes) -> Iterator[bytes]:
+    """The text in parts of about STRETCH bytes that end with a word; one longer word stays whole."""
+    done = 0
+    while done < len(text):
+        end = done + STRETCH
+        space = SPACE.search(text, end)
+        end = space.start() if space else len(text)
+        yield text[done:end]
+        done = end
 
 
 @lru_cache(maxsize=1)
@@ -67,18 +106,6 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def tokenize(text: bytes, words: WordTokens) -> bytes:
-    """Tokens of a text, as bytes, for a tokenizer whose tokens never cross white space."""
-    tokens, done = [], 0
-    while done < len(text):
-        end = done + STRETCH
-        if end < len(text):  # on to the end of the word
-            end += len(text[end:].split(None, 1)[0]) if not text[end:end + 1].isspace() else 0
-        tokens.append(b"".join([words[word] for word in text[done:end].split()]))
-        done = end
-    return b"".join(tokens)
-
-
 class Piece(NamedTuple):
     document: object
     start: int
@@ -156,9 +183,8 @@ def packed_documents(documents: DataFrame, key: str = "doc_id", tokenizer_dir: s
 
         def tokenized() -> Iterator[Piece]:
             for part in slices(batches, "_text"):
-                for document, text in zip(part.column(key), part.column("_text").to_pylist()):
-                    tokens = tokenize(text, words) + end
-                    yield Piece(document, 0, tokens, len(tokens) // 4)
+                for document, tokens in zip(part.column(key), words.tokenize(part.column("_text").to_pylist())):
+                    yield Piece(document, 0, tokens + end, len(tokens) // 4 + 1)
 
         def batch(columns: list[list]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
