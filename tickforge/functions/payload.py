@@ -24,6 +24,9 @@ PARSED_DDL = f"struct<data:{TICK_STRUCT_DDL}>"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
+#: Key that marks the end of a parsed text.  A payload that holds it is refused, so none can pretend to be complete.
+_END = "tickforge.end-of-payload"
+
 
 def _variant_struct(fields) -> str:
     return "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
@@ -71,10 +74,10 @@ def tick_variants(raw: Column, fields=TICK_FIELDS) -> Column:
     """Parse a payload into ``struct<smoke_test, data: struct<tick fields>>`` of variants.
 
     The struct is null or has a null ``data`` when the text is not a JSON
-    object holding an object ``data``, or has more text after it; truncated text parses to nulls.
+    object holding an object ``data``, or has more text after it.
     """
     data = _variant_struct(n for n, _ in fields)
-    return _only_value(raw, f"struct<smoke_test: variant, data: {data}>")
+    return parse_json_object(raw, f"struct<smoke_test: variant, data: {data}>")
 
 
 def typed_tick(data: Column, fields=TICK_FIELDS) -> Column:
@@ -115,12 +118,21 @@ def encode_json(record: Column) -> Column:
     return F.regexp_replace(text, _QUOTED_NUMBER, '"$1":$2').cast("binary")
 
 
-def _only_value(raw: Column, schema: str) -> Column:
-    """Parse a text that is one JSON value; null if anything but white space follows it."""
-    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<{schema}>")
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 1, values[0]))[0]
+def parse_json_object(raw: Column, schema: str) -> Column:
+    """Parse a text that is one JSON object and nothing else; null for any other text.
+
+    ``schema`` is a struct or map type.  Spark's parser stops at the end of the first value and takes single
+    quotes, so the text is parsed as the first of two array elements, with quotes as JSON has them.  The second is a
+    mark that the parser only reaches if the text before it is complete.  Bare NaN counts as a number.
+    """
+    if schema.startswith("struct<"):
+        schema = f"struct<`{_END}`: variant, {schema.removeprefix('struct<')}"
+    marked = F.when(~F.contains(raw, F.lit(_END)), F.concat(F.lit("["), raw, F.lit(f',{{"{_END}":1}}]')))
+    parsed = F.from_json(marked, f"array<{schema}>", {"allowSingleQuotes": "false"})
+    # A lambda's variable is computed once, however often it is used.
+    return F.transform(F.array(parsed), lambda values: F.when((F.size(values) == 2) & F.get(values, F.lit(1))[_END].isNotNull(), F.get(values, F.lit(0))))[0]
 
 
 def is_json_object_text(raw: Column) -> Column:
     """True when the text is a JSON object and nothing else (bare NaN accepted as a number)."""
-    return _only_value(raw, "map<string,string>").isNotNull()
+    return parse_json_object(raw, "map<string,string>").isNotNull()

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.functions.payload import json_string
+from tickforge.functions.payload import json_string, parse_json_object
 
 
 def probe_arrivals(bronze: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def probe_arrivals(bronze: DataFrame) -> DataFrame:
     Unparseable rows and rows without a string id are ignored.  Grouped by
     id with map-side partial aggregation.
     """
-    staged = bronze.select(F.from_json("raw_payload", "struct<id: variant>").alias("_p"), "_ingested_at")
+    staged = bronze.select(parse_json_object(F.col("raw_payload"), "struct<id: variant>").alias("_p"), "_ingested_at")
     return (
         staged.select(json_string(F.col("_p.id")).alias("id"), "_ingested_at")
         .where(F.col("id").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
-from tickforge.functions.payload import TICK_FIELDS, json_double, json_string, with_parsed_tick
+from tickforge.functions.payload import TICK_FIELDS, json_double, json_string, parse_json_object, with_parsed_tick
 from tickforge.functions.timefn import audit_time, from_epoch, iso_utc_text
 
 
@@ -28,11 +28,6 @@ def to_bronze(messages: DataFrame, now: _dt.datetime | None = None) -> DataFrame
     )
 
 
-def flatten(df: DataFrame, struct_path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lift the fields of a struct column next to ``keep``; a null struct gives null fields."""
-    return df.select(*keep, f"{struct_path}.*")
-
-
 def unpivot_groups(
     df: DataFrame,
     keep: Sequence[str],
@@ -97,7 +92,7 @@ def preview(messages: DataFrame, n: int | None = None) -> DataFrame:
     one = messages.dropDuplicates(["messageId"])
     schema = "struct<metadata: struct<ingested_at: variant>, data: struct<asset: variant, price_aud: variant>>"
     staged = one.select(
-        "messageId", "publishTimestampInMillis", F.from_json(F.col("payload").cast("string"), schema).alias("_p")
+        "messageId", "publishTimestampInMillis", parse_json_object(F.col("payload").cast("string"), schema).alias("_p")
     )
     fields = staged.select(
         "messageId",

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.payload import json_string, with_parsed_tick
+from tickforge.functions.payload import json_string, parse_json_object, with_parsed_tick
 from tickforge.functions.timefn import valid_epoch_seconds
 from tickforge.operators import audits
 from tickforge.operators import quality as q
@@ -92,7 +92,7 @@ def bad_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def with_producer_environment(bronze: DataFrame) -> DataFrame:
     """Add ``environment``: ``metadata.environment`` when it is a non-empty string, else 'unknown'."""
     schema = "struct<metadata: struct<environment: variant>>"
-    staged = bronze.withColumn("_p", F.from_json("raw_payload", schema))
+    staged = bronze.withColumn("_p", parse_json_object(F.col("raw_payload"), schema))
     staged = staged.withColumn("_env", json_string(F.col("_p.metadata.environment"))).drop("_p")
     env = F.when(F.length("_env") > 0, F.col("_env")).otherwise(F.lit("unknown"))
     return staged.withColumn("environment", env).drop("_env")
