@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
-from tickforge.functions.payload import TICK_FIELDS, json_double, json_string, parse_json_object, with_parsed_tick
-from tickforge.functions.timefn import audit_time, from_epoch, iso_utc_text
+from tickforge.functions.payload import TICK_FIELDS, encode_json, json_double, json_string, parse_json_object, with_parsed_tick
+from tickforge.functions.timefn import audit_time, epoch_micros, from_epoch, iso_utc_text
 
 
 def to_bronze(messages: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
@@ -77,6 +77,19 @@ def envelope(
     return ticks.select(*keep, metadata.alias("metadata"), data.alias("data"))
 
 
+def tick_messages(ticks: DataFrame, keep: Sequence[str], now: _dt.datetime, tag: str) -> DataFrame:
+    """One message per captured tick: ``keep``, then message_id, payload and publishTimestampInMillis.
+
+    The id follows from ``tag`` and the (snapshot_id, asset) pair, so a repeated task writes the same messages.
+    """
+    return envelope(ticks, keep=keep, now=now).select(
+        *keep,
+        F.md5(F.concat_ws("|", F.lit(tag), F.col("snapshot_id").cast("string"), F.col("asset"))).alias("message_id"),
+        encode_json(F.struct("metadata", "data")).alias("payload"),
+        F.lit(epoch_micros(now) // 1000).alias("publishTimestampInMillis"),
+    )
+
+
 def preview(messages: DataFrame, n: int | None = None) -> DataFrame:
     """Decode waiting messages for a human: upper-case asset, formatted AUD price, producer time.
 

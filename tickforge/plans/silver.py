@@ -19,10 +19,10 @@ from tickforge.functions.keys import concat_key
 from tickforge.functions.payload import TICK_FIELDS
 from tickforge.functions.timefn import to_local, trade_date
 from tickforge.operators.dedup import dedup_latest
-from tickforge.operators.incremental import after_high_water_mark, high_water_mark
+from tickforge.operators.incremental import after_high_water_mark
 from tickforge.operators.reshape import currency_groups, parsed_ticks, unpivot_groups
 from tickforge.sources.storage import table_exists
-from tickforge.sources.tables import overwrite_table, resume_merges, write_upsert
+from tickforge.sources.tables import overwrite_table, progress_mark, resume_merges, write_upsert
 
 SILVER_COLUMNS = [
     "primary_key", "message_id", "_ingested_at_utc", "asset", "event_time_aest", "currency", "price", "volume",
@@ -72,8 +72,8 @@ def with_trade_date(silver_rows: DataFrame) -> DataFrame:
 
 
 def write_silver(silver_rows: DataFrame, location: str) -> None:
-    """Create or replace the silver table, partitioned by trade date."""
-    overwrite_table(with_trade_date(silver_rows), location, ["trade_date"])
+    """Create or replace the silver table, partitioned by trade date, with its record of progress."""
+    overwrite_table(with_trade_date(silver_rows), location, ["trade_date"], progress="_ingested_at_utc")
 
 
 def read_silver(spark: SparkSession, location: str, with_date: bool = False) -> DataFrame:
@@ -86,8 +86,8 @@ def refresh_silver(
 ) -> list:
     """Build silver in full, or merge in only the bronze rows landed after the stored high-water mark.
 
-    The mark is the newest ``_ingested_at_utc`` in the stored table; rows at
-    or below it are not read (a full refresh recovers rows that landed late
+    The mark is the newest ``_ingested_at_utc`` in the stored table, which every
+    build and refresh records; silver itself is not scanned for it.  Rows at or below it are not read (a full refresh recovers rows that landed late
     with an old landing time).  New rows are deduplicated among themselves
     and merged on ``primary_key``: a redelivered message replaces its rows.
     """
@@ -96,10 +96,11 @@ def refresh_silver(
         write_silver(silver(bronze, config), location)
         return []
     # One row per (message, currency) after the dedup, so keys are unique by construction.
-    return write_upsert(new_rows(spark, bronze, location, config), location, ["primary_key"], ["trade_date"], check_unique=False)
+    return write_upsert(new_rows(spark, bronze, location, config), location, ["primary_key"], ["trade_date"], check_unique=False,
+                        progress="_ingested_at_utc")
 
 
 def new_rows(spark: SparkSession, bronze: DataFrame, location: str, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silver rows, with trade date, of the bronze landed after the newest row of the stored table."""
-    mark = high_water_mark(spark.read.parquet(location), "_ingested_at_utc")
+    mark = progress_mark(spark, location, "_ingested_at_utc")
     return with_trade_date(silver(after_high_water_mark(bronze, "_ingested_at", mark), config))

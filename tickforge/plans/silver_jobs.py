@@ -12,7 +12,7 @@ from tickforge.functions.payload import TICK_FIELDS, encode_json, with_parsed_ti
 from tickforge.functions.timefn import audit_time, from_epoch, to_local, trade_date, valid_epoch_seconds
 from tickforge.operators import quality as q
 from tickforge.operators.dedup import dedup_latest
-from tickforge.operators.incremental import after_high_water_mark, high_water_mark
+from tickforge.operators.incremental import after_high_water_mark
 from tickforge.plans.gold_jobs import FIRST_RUN_CUTOFF, landed_by
 from tickforge.plans.silver import (
     TICK_COLUMNS,
@@ -25,6 +25,7 @@ from tickforge.plans.silver import (
 )
 from tickforge.sources.feed import BRONZE_COLUMNS, read_bronze
 from tickforge.sources.storage import new_workspace
+from tickforge.sources.tables import progress_mark
 
 SILVER_CHECKS = [
     q.unique("primary_key"),
@@ -115,7 +116,7 @@ def high_water_mark_filter(spark: SparkSession, folder: str, cutoff: _dt.datetim
     location = new_workspace(spark, "high_water_mark_filter") + "/silver"
     bronze = read_bronze(spark, folder)
     write_silver(silver(landed_by(bronze, cutoff)), location)
-    mark = high_water_mark(read_silver(spark, location), "_ingested_at_utc")
+    mark = progress_mark(spark, location, "_ingested_at_utc")
     return after_high_water_mark(bronze, "_ingested_at", mark).select(*BRONZE_COLUMNS)
 
 

@@ -86,6 +86,50 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the Parquet files right in a folder, in order (none when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(name for name in names if name.endswith(".parquet") and name[0] not in "._")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    fs, from_path = _fs(spark, source)
+    jvm = spark.sparkContext._jvm
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, from_path, fs, jvm.org.apache.hadoop.fs.Path(target), False, fs.getConf())
+
+
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; an older version of it at ``target`` is replaced in the same step."""
+    fs, to_path = _fs(spark, target)
+    fs.mkdirs(to_path.getParent())
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(jvm.org.apache.hadoop.fs.Path(source), to_path, options)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when there is none."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, such as a marker or a parameter record."""
     fs, hpath = _fs(spark, path)

@@ -2,36 +2,43 @@
 
 Tables are Parquet folders.  A table is named ``environment.layer.table`` and
 lives at ``<root>/<environment>/<layer>/<table>``.  ``write_upsert`` merges an
-update set on a unique key, rewriting only the partitions the merge touches
-(dynamic partition overwrite).  Their new contents are staged in full first, so
-a merge that stops part-way can be finished later.
+update set on a unique key, rewriting only the partitions the merge touches.
+Their new files are written once, to a hidden folder of the table, and then
+renamed over the old ones.  A merge that stops part-way can be finished later.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.operators.incremental import high_water_mark
+from tickforge.sources.key_index import key_index
 from tickforge.sources.storage import (
+    copy_file,
+    data_files,
     delete_own_path,
     list_folders,
     path_exists,
+    put_in_place,
+    read_small_file,
     saved,
     table_exists,
-    workspace_root,
     write_small_file,
 )
 
 LAYERS = ("bronze", "silver", "gold", "sandbox", "audit")
 ENVIRONMENTS = ("dev", "test", "prd")
 
+#: Hidden folder of a table for merges in progress, and its record of what has been merged.
+MERGES, PROGRESS = "_merges", "_progress.json"
+
 
 class DuplicateKeyError(ValueError):
     """An update set holds a key more than once."""
@@ -72,18 +79,20 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def overwrite_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def overwrite_table(df: DataFrame, location: str, partition_by: Sequence[str] = (), progress: str | None = None) -> None:
     """Create or replace the table at ``location`` with the rows of ``df``.
 
     A full replace supersedes merges into the table that an earlier run left
-    unfinished; they are marked as applied once the new contents are written.
+    unfinished; their staged files go with the old table.  The largest value of
+    the timestamp column ``progress`` is recorded, for :func:`progress_mark`.
     """
+    df, seen = watched(df, progress)
     writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    for folder in pending_merges(df.sparkSession, location):
-        _mark_applied(df.sparkSession, folder)
+    if seen is not None:
+        _record_progress(df.sparkSession, location, progress, seen.get["mark"])
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,54 +135,57 @@ def partition_values(df: DataFrame, parts: Sequence[str]) -> list[list[str | Non
     return [list(row) for row in df.select(*[F.col(p).cast("string").alias(p) for p in parts]).distinct().collect()]
 
 
-def _staging_root(spark: SparkSession, location: str) -> str:
-    tag = hashlib.sha1(location.encode()).hexdigest()[:16]
-    return f"{workspace_root(spark)}/tickforge/merge-staging/{tag}"
-
-
-def _staging_path(spark: SparkSession, location: str) -> str:
-    """A fresh staging folder for one merge into ``location``, named so that folders sort by start time."""
-    return f"{_staging_root(spark, location)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-
-
-def _record_merge(spark: SparkSession, staging: str, params: dict) -> None:
-    write_small_file(spark, staging + "/params.json", json.dumps(params))
-
-
-def _mark_applied(spark: SparkSession, staging: str) -> None:
-    write_small_file(spark, staging + "/_APPLIED", "")
+def _escaped(spark: SparkSession, parts: Sequence[str], values: Sequence[str | None]) -> str:
+    """Folder of a partition below its table."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join(escape(name, value) for name, value in zip(parts, values))
 
 
 def pending_merges(spark: SparkSession, location: str) -> list[str]:
-    """Staged merges into ``location`` that were recorded but never finished (oldest first)."""
-    root = _staging_root(spark, location)
-    out = []
-    for name in list_folders(spark, root):
-        folder = f"{root}/{name}"
-        if (
-            path_exists(spark, folder + "/contents/_SUCCESS")
-            and path_exists(spark, folder + "/params.json")
-            and not path_exists(spark, folder + "/_APPLIED")
-        ):
-            out.append(folder)
-    return out
+    """Folders of merges into ``location`` that were staged in full but never finished (oldest first)."""
+    root = f"{location.rstrip('/')}/{MERGES}"
+    folders = [f"{root}/{name}" for name in list_folders(spark, root)]
+    return [f for f in folders if path_exists(spark, f + "/merge.json") and not path_exists(spark, f + "/_APPLIED")]
 
 
 def resume_merges(spark: SparkSession, location: str) -> int:
     """Finish merges into ``location`` that an earlier run staged but did not complete.
 
-    Call this before opening the table: finishing a merge replaces files.  The
-    staged contents of whole partitions are written again, which gives the same
-    table however far the earlier run came; the staged files are left in place.
-    Returns how many merges were resumed.
+    Call this before opening the table: finishing a merge replaces files.  Files
+    that are already in place are left alone, so it does not matter how far the
+    earlier run came.  Returns how many merges were resumed.
     """
     pending = pending_merges(spark, location)
     for folder in pending:
-        params = json.loads("".join(r[0] for r in spark.read.text(folder + "/params.json").collect()))
-        _apply_merge(spark, location, folder, **params)
+        _apply_merge(spark, location, folder)
     return len(pending)
 
 
+def progress_mark(spark: SparkSession, location: str, column: str) -> int | None:
+    """Largest value of the timestamp ``column`` that was merged into a table, as epoch microseconds.
+
+    It is read from the record that full builds and merges leave; only a table without one is scanned.
+    """
+    record = json.loads(read_small_file(spark, f"{location.rstrip('/')}/{PROGRESS}") or "{}")
+    return record[column] if column in record else high_water_mark(spark.read.parquet(location), column)
+
+
+def _record_progress(spark: SparkSession, location: str, column: str, mark: int | None) -> None:
+    """Raise the recorded mark; the record is replaced in one step."""
+    path = f"{location.rstrip('/')}/{PROGRESS}"
+    known = json.loads(read_small_file(spark, path) or "{}").get(column)
+    write_small_file(spark, path + ".new", json.dumps({column: max((m for m in (known, mark) if m is not None), default=None)}))
+    put_in_place(spark, path + ".new", path)
+
+
+def watched(df: DataFrame, column: str | None) -> tuple[DataFrame, Observation | None]:
+    """``df`` with an observation of the largest ``column`` among the rows that its first action processes."""
+    if column is None:
+        return df, None
+    seen = Observation()
+    return df.observe(seen, F.max(F.unix_micros(column)).alias("mark")), seen
+
+
 def write_upsert(
     updates: DataFrame,
     location: str,
@@ -183,6 +195,7 @@ def write_upsert(
     key_fixes_partition: bool = False,
     check_unique: bool = True,
     removed: DataFrame | None = None,
+    progress: str | None = None,
 ) -> list[list[str | None]]:
     """Merge ``updates`` into the table at ``location`` on the unique ``keys``, or create the table from them.
 
@@ -198,12 +211,12 @@ def write_upsert(
         if check_unique:
             updates = saved(updates, "first_rows")
             require_unique_keys(updates, keys)
-        overwrite_table(updates, location, partition_by)
+        overwrite_table(updates, location, partition_by, progress)
         return []
-    merge = stage_upsert(updates, location, keys, partition_by, keep_newer, key_fixes_partition, check_unique, removed)
+    merge = stage_upsert(updates, location, keys, partition_by, keep_newer, key_fixes_partition, check_unique, removed, progress)
     if merge is None:
         return []
-    _apply_merge(spark, location, merge.staging, merge.partition_by, merge.affected)
+    _apply_merge(spark, location, merge.staging)
     delete_own_path(spark, merge.staging)
     return merge.affected
 
@@ -213,7 +226,6 @@ class StagedMerge:
     """The new contents of a table's ``affected`` partitions, ready to replace the old ones."""
 
     staging: str
-    partition_by: list[str]
     affected: list[list[str | None]]
 
 
@@ -226,6 +238,7 @@ def stage_upsert(
     key_fixes_partition: bool = False,
     check_unique: bool = True,
     removed: DataFrame | None = None,
+    progress: str | None = None,
 ) -> StagedMerge | None:
     """Prepare a merge into an existing table without touching it; None if it would change nothing.
 
@@ -234,62 +247,83 @@ def stage_upsert(
 
     With ``keep_newer`` a stored row is kept when its value in that column is
     later than the update's.  An update set with a repeated key is refused.
-    Only the partitions holding updated or replaced rows are affected; a key
-    that moves partition leaves no copy behind.  When ``key_fixes_partition`` is
-    set (the partition columns are part of the key), the scan for stored rows of
-    updated keys is skipped.  ``check_unique=False`` skips the duplicate-key
-    check for update sets that are unique by construction (a grouped or
-    deduplicated result).
+    Only partitions that may hold updated or replaced rows are rewritten; a key
+    that moves partition leaves no copy behind.  An index of the stored keys
+    tells where they are; with ``key_fixes_partition`` (the partition columns
+    are part of the key) it is not needed.  ``check_unique=False`` skips the
+    duplicate-key check for update sets that are unique by construction (a
+    grouped or deduplicated result).  The largest value of the timestamp column
+    ``progress`` is recorded with the merge, for :func:`progress_mark`.
     """
     spark = updates.sparkSession
     keys, parts = list(keys), list(partition_by)
-    staging = _staging_path(spark, location)
+    location = location.rstrip("/")
+    staging = f"{location}/{MERGES}/{time.time_ns():020d}-{uuid.uuid4().hex}"
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{staging}/{name}")
         return spark.read.schema(df.schema).parquet(f"{staging}/{name}")
 
     target = spark.read.parquet(location)
-    updates = staged(updates.select(*target.columns), "updates")
+    updates, seen = watched(updates.select(*target.columns), progress)
+    updates = staged(updates, "updates")
     if check_unique:
         require_unique_keys(updates, keys)
     touched = updates.select(*parts)
-    if keep_newer or (parts and not key_fixes_partition):
-        # The only scan of stored keys; what it finds is as small as the update set.
-        stored_at = F.col(keep_newer or keys[0]).alias("_stored_at")
-        replaced = staged(target.select(*keys, *[p for p in parts if p not in keys], stored_at)
-                          .join(updates.select(*keys), keys, "left_semi"), "replaced")
-        if keep_newer:
-            newer = F.col("_stored_at").isNull() | (F.col(keep_newer) >= F.col("_stored_at"))
-            updates = staged(updates.join(replaced.select(*keys, "_stored_at"), keys, "left").where(newer).select(*target.columns), "accepted")
-            replaced = replaced.join(updates.select(*keys), keys, "left_semi")
-        touched = updates.select(*parts).unionByName(replaced.select(*parts))
+    if parts and not key_fixes_partition:
+        index = key_index(spark, location, keys, parts)
+        touched = touched.unionByName(index.places(updates).select(*parts))
     if removed is not None:
         removed = staged(removed.select(*dict.fromkeys([*keys, *parts])), "removed")
         touched = touched.unionByName(removed.select(*parts))
-    affected = partition_values(touched, parts) if parts else []
-    if parts and not affected:
+    affected = partition_values(touched, parts) if parts else [[]]
+    if not affected:
         return None
     base = target.where(in_partitions(parts, affected)) if parts else target
+    if keep_newer:
+        stored = base.select(*keys, F.col(keep_newer).alias("_stored_at"))
+        newer = F.col("_stored_at").isNull() | (F.col(keep_newer) >= F.col("_stored_at"))
+        updates = staged(updates.join(stored, keys, "left").where(newer).select(*target.columns), "accepted")
+    if parts and not key_fixes_partition:
+        index.add(updates)
     if removed is not None:
         base = base.join(removed.select(*keys), keys, "left_anti").select(*target.columns)
-    clustered(merge_rows(base, updates, keys), parts).write.parquet(staging + "/contents")
-    _record_merge(spark, staging, {"partition_by": parts, "affected": affected})
-    return StagedMerge(staging, parts, affected)
+    writer = clustered(merge_rows(base, updates, keys), parts).write
+    (writer.partitionBy(*parts) if parts else writer).parquet(staging + "/contents")
+    merge = {"files": _replacements(spark, location, staging, target.drop(*parts), [_escaped(spark, parts, v) for v in affected])}
+    if seen is not None:
+        merge["progress"] = [progress, seen.get["mark"]]
+    write_small_file(spark, staging + "/merge.json.new", json.dumps(merge))
+    put_in_place(spark, staging + "/merge.json.new", staging + "/merge.json")
+    return StagedMerge(staging, affected if parts else [])
 
 
-def _apply_merge(spark: SparkSession, location: str, staging: str, partition_by: list[str], affected: list[list[str | None]]) -> None:
-    """Replace the affected partitions of a table by their staged contents; doing so again changes nothing."""
-    contents = spark.read.schema(spark.read.parquet(location).schema).parquet(staging + "/contents")
-    if partition_by:
-        clustered(contents, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *partition_by).parquet(location)
-        filled = partition_values(contents, partition_by)
-        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-        for values in affected:
-            if values not in filled:  # all rows moved away: the partition gets a file without rows
-                folder = "/".join(escape(name, value) for name, value in zip(partition_by, values))
-                contents.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
-    else:
-        contents.write.mode("overwrite").parquet(location)
-    _mark_applied(spark, staging)
+def _replacements(spark: SparkSession, location: str, staging: str, rows: DataFrame, folders: list[str]) -> list[tuple[str, str]]:
+    """Which staged file takes the place of which stored one, by their paths below the staging folder and the table.
+
+    Where a partition has fewer files than before, files without rows take the places that are left.
+    """
+    pairs, empty = [], None
+    for folder in folders:
+        new, old = (data_files(spark, f"{root}/{folder}".rstrip("/")) for root in (f"{staging}/contents", location))
+        pairs += [(f"contents/{folder}/{n}", f"{folder}/{o}") for n, o in zip(new, old)]
+        pairs += [(f"contents/{folder}/{n}", f"{folder}/{n}") for n in new[len(old):]]
+        for o in old[len(new):]:
+            if empty is None:
+                rows.limit(0).write.parquet(staging + "/empty")
+                empty = f"{staging}/empty/{data_files(spark, staging + '/empty')[0]}"
+            copy = f"contents/{folder}/without-rows-{o}"
+            copy_file(spark, empty, f"{staging}/{copy}")
+            pairs.append((copy, f"{folder}/{o}"))
+    return pairs
+
+
+def _apply_merge(spark: SparkSession, location: str, staging: str) -> None:
+    """Put the staged files of a merge in place; those that are gone from the staging folder already are."""
+    merge = json.loads(read_small_file(spark, staging + "/merge.json"))
+    for source, target in merge["files"]:
+        if path_exists(spark, f"{staging}/{source}"):
+            put_in_place(spark, f"{staging}/{source}", f"{location.rstrip('/')}/{target.lstrip('/')}")
+    if "progress" in merge:
+        _record_progress(spark, location, *merge["progress"])
+    write_small_file(spark, staging + "/_APPLIED", "")

@@ -8,15 +8,18 @@ tables, and a replayed batch merges to the same result.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.config import DEFAULT_CONFIG, FeedConfig
 from tickforge.functions.timefn import utcnow
 from tickforge.plans.gold import gold
 from tickforge.plans.silver import read_silver, silver, with_trade_date
+from tickforge.sources.key_index import key_index
 from tickforge.sources.messages import read_bronze_stream
-from tickforge.sources.storage import saved, table_exists
+from tickforge.sources.storage import list_folders, path_exists, saved, table_exists, write_small_file
 from tickforge.sources.tables import in_partitions, partition_values, resume_merges, write_upsert
 
 GROUP_KEYS = ["trade_date", "asset", "currency"]
@@ -46,50 +49,66 @@ class GoldMaintainer:
     """``foreachBatch`` function: merge the batch into silver, then recompute the bars it touches.
 
     The touched bars are the (trade_date, asset, currency) groups of the new
-    rows and of the stored rows they replace.  Only those dates' silver
-    partitions are read.  Bars whose figures changed are merged into gold with
-    the batch's processing time, bars left without ticks are removed, and all
-    others keep their time.
+    rows and of the stored rows they replace.  They are written to a journal
+    before silver changes.  A run that stops between the two merges leaves its
+    entry open, and the next batch of any run recomputes those bars too.
+
+    Only the touched dates' silver partitions are read.  Bars whose figures
+    changed are merged into gold with the batch's processing time, bars left
+    without ticks are removed, and all others keep their time.
     """
 
     def __init__(self, silver_location: str, gold_location: str, config: FeedConfig = DEFAULT_CONFIG):
         self.silver_location = silver_location
         self.gold_location = gold_location
         self.config = config
+        self.journal = f"{gold_location.rstrip('/')}_journal"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = utcnow()
         updates = saved(with_trade_date(silver(batch, self.config)), "gold_stream")
-        groups = updates.select(*GROUP_KEYS)
         resume_merges(spark, self.silver_location)
         resume_merges(spark, self.gold_location)
+        self.note_touched(updates)
+        write_upsert(updates, self.silver_location, ["primary_key"], ["trade_date"], keep_newer="_ingested_at_utc")
+        self.update_bars(spark)
+
+    def note_touched(self, updates: DataFrame) -> None:
+        """Write a journal entry with the groups of the updates and of the stored rows that they replace."""
+        spark = updates.sparkSession
+        groups = updates.select(*GROUP_KEYS)
         if table_exists(spark, self.silver_location):
-            stored = read_silver(spark, self.silver_location, with_date=True)
-            replaced = stored.join(updates.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS)
-            groups = groups.unionByName(replaced)
-        # Saved, as the merge below replaces the rows that these groups are read from.
-        groups = saved(groups.distinct(), "gold_stream")
+            places = key_index(spark, self.silver_location, ["primary_key"], ["trade_date"]).places(updates)
+            stored = read_silver(spark, self.silver_location, with_date=True).where(in_partitions(["trade_date"], partition_values(places, ["trade_date"])))
+            groups = groups.unionByName(stored.join(updates.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS))
+        groups.distinct().write.parquet(f"{self.journal}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+    def open_entries(self, spark: SparkSession) -> list[str]:
+        """Complete journal entries whose bars have not been stored yet."""
+        entries = [f"{self.journal}/{name}" for name in list_folders(spark, self.journal)]
+        return [e for e in entries if path_exists(spark, e + "/_SUCCESS") and not path_exists(spark, e + "/_STORED")]
+
+    def update_bars(self, spark: SparkSession) -> None:
+        """Compute the bars of all open journal entries from silver, and merge the changed ones into gold."""
+        entries = self.open_entries(spark)
+        groups = spark.read.schema("trade_date date, asset string, currency string").parquet(*entries).distinct()
         in_dates = in_partitions(["trade_date"], partition_values(groups, ["trade_date"]))
-        write_upsert(updates, self.silver_location, ["primary_key"], ["trade_date"], keep_newer="_ingested_at_utc")
-        rows = read_silver(spark, self.silver_location, with_date=True)
-        rows = rows.where(in_dates)
-        rows = rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
-        bars = gold(rows.drop("trade_date"), self.config, now)
+        touched = lambda rows: rows.join(groups, [rows[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
+        rows = touched(read_silver(spark, self.silver_location, with_date=True).where(in_dates))
+        bars = gold(rows.drop("trade_date"), self.config, utcnow())
         gone = None
         if table_exists(spark, self.gold_location):
             bars = saved(bars, "gold_stream")
-            stored_bars = spark.read.parquet(self.gold_location).select(*bars.columns).where(in_dates)
-            stored_bars = stored_bars.join(groups, [stored_bars[k].eqNullSafe(groups[k]) for k in GROUP_KEYS], "left_semi")
+            stored_bars = touched(spark.read.parquet(self.gold_location).select(*bars.columns).where(in_dates))
             # A redelivery can move a bar's only tick to another date.
             gone = stored_bars.join(bars.select("daily_summary_pk"), "daily_summary_pk", "left_anti")
             figures = [c for c in bars.columns if c != STAMP]
             changed = bars.select(*figures).exceptAll(stored_bars.select(*figures)).select("daily_summary_pk")
-            fresh = bars.join(changed, "daily_summary_pk", "left_semi").select(*bars.columns)
-        else:
-            fresh = bars
-        write_upsert(fresh, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
+            bars = bars.join(changed, "daily_summary_pk", "left_semi").select(*bars.columns)
+        write_upsert(bars, self.gold_location, ["daily_summary_pk"], ["trade_date"], key_fixes_partition=True,
                      check_unique=False, removed=gone)
+        for entry in entries:
+            write_small_file(spark, entry + "/_STORED", "")
 
 
 def run_merge_stream(
