@@ -80,8 +80,9 @@ def daily_bars(
     config: FeedConfig = DEFAULT_CONFIG,
     now: _dt.datetime | None = None,
     tie_break: str | None = "message_id",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Silver ticks -> gold daily bars per (trade_date, asset, currency).
+    """Silver ticks -> gold daily bars per (trade_date, asset, currency), and per ``by`` if given.
 
     ``trade_date`` is the calendar date of the market wall clock
     ``event_time_aest``; null dates and assets form their own groups.  Adds
@@ -92,8 +93,9 @@ def daily_bars(
         "avg": "daily_avg", "peak_volume": "peak_24h_volume",
     }
     with_date = silver.withColumn("trade_date", trade_date("event_time_aest"))
-    bars = ohlc(with_date, ["trade_date", "asset", "currency"], "event_time_aest", tie_break=tie_break, names=names)
+    bars = ohlc(with_date, [*by, "trade_date", "asset", "currency"], "event_time_aest", tie_break=tie_break, names=names)
     return bars.select(
+        *by,
         surrogate_key("trade_date", "asset", "currency").alias("daily_summary_pk"),
         "trade_date", "asset", "currency", "daily_open", "daily_high", "daily_low", "daily_close",
         "daily_avg", "peak_24h_volume", "tick_count",

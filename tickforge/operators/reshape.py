@@ -51,11 +51,11 @@ def currency_groups(config: FeedConfig = DEFAULT_CONFIG) -> list[tuple[str, list
     return [(c, [config.price_field(c), config.volume_field(c)]) for c in config.currencies]
 
 
-def parsed_ticks(bronze: DataFrame, ingested_col: str = "_ingested_at", fields=TICK_FIELDS) -> DataFrame:
-    """Bronze rows with their payload parsed: message_id, _ingested_at_utc and the tick fields."""
-    rows = bronze.select("message_id", F.col(ingested_col).alias("_ingested_at_utc"), "raw_payload")
-    parsed = with_parsed_tick(rows, "raw_payload", ["message_id", "_ingested_at_utc"], fields=fields)
-    return parsed.select("message_id", "_ingested_at_utc", *[f"parsed.data.{n}" for n, _ in fields])
+def parsed_ticks(bronze: DataFrame, ingested_col: str = "_ingested_at", fields=TICK_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze rows with their payload parsed: message_id, _ingested_at_utc, the columns ``keep`` and the tick fields."""
+    rows = bronze.select("message_id", F.col(ingested_col).alias("_ingested_at_utc"), *keep, "raw_payload")
+    parsed = with_parsed_tick(rows, "raw_payload", ["message_id", "_ingested_at_utc", *keep], fields=fields)
+    return parsed.select("message_id", "_ingested_at_utc", *keep, *[f"parsed.data.{n}" for n, _ in fields])
 
 
 def envelope(

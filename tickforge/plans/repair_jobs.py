@@ -13,13 +13,14 @@ from tickforge.operators.recovery import repaired_ticks, undelivered_quotes
 from tickforge.plans.feed_jobs import TICK_OUTPUT, publish_ticks, read_captures
 from tickforge.plans.gold import gold, read_gold, rebuild_dates, refresh_gold, repair_gold, write_gold
 from tickforge.plans.gold_jobs import FIRST_RUN_CUTOFF, landed_by
+from tickforge.plans.rollback import LANDED_ON, by_landing_date, withdraw_landings
 from tickforge.plans.silver import (
-    SILVER_COLUMNS, new_rows, read_silver, refresh_silver, silver_from_ticks, with_trade_date, write_silver,
+    SILVER_COLUMNS, new_rows, read_silver, refresh_silver, silver, silver_from_ticks, with_trade_date, write_silver,
 )
 from tickforge.sources.feed import MESSAGE_SCHEMA, read_bronze, read_queue
 from tickforge.sources.snapshots import snapshot_to_ticks
 from tickforge.sources.storage import new_workspace, path_exists, saved
-from tickforge.sources.tables import in_partitions, stage_upsert, write_upsert
+from tickforge.sources.tables import in_partitions, overwrite_table, stage_upsert, write_upsert
 
 #: Landing time up to which the run that gets interrupted sees bronze rows.
 INTERRUPTED_RUN_CUTOFF = _dt.datetime(2026, 4, 15, tzinfo=_dt.timezone.utc)
@@ -109,3 +110,19 @@ def _texts(messages: DataFrame) -> DataFrame:
     """Payloads of waiting messages as text; bytes that are not valid UTF-8 carry nothing."""
     text = F.col("payload").cast("string")
     return messages.where(F.is_valid_utf8(text)).select(text.alias("raw_payload"))
+
+
+def bad_batch_rollback(
+    spark: SparkSession,
+    folder: str,
+    first: _dt.datetime = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc),
+    end: _dt.datetime = _dt.datetime(2026, 4, 2, tzinfo=_dt.timezone.utc),
+) -> DataFrame:
+    """Store all layers, then withdraw everything that landed from ``first`` to just before ``end``; returns the corrected bars."""
+    base = new_workspace(spark, "bad_batch_rollback")
+    bronze_loc, silver_loc, gold_loc = base + "/bronze", base + "/silver", base + "/gold"
+    overwrite_table(by_landing_date(read_bronze(spark, folder)), bronze_loc, [LANDED_ON])
+    write_silver(silver(spark.read.parquet(bronze_loc)), silver_loc)
+    write_gold(gold(read_silver(spark, silver_loc)), gold_loc)
+    withdraw_landings(spark, bronze_loc, silver_loc, gold_loc, base + "/withdrawn", first, end)
+    return read_gold(spark, gold_loc)

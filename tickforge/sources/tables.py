@@ -13,6 +13,7 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,6 +39,7 @@ ENVIRONMENTS = ("dev", "test", "prd")
 
 #: Hidden folder of a table for merges in progress, and its record of what has been merged.
 MERGES, PROGRESS = "_merges", "_progress.json"
+RENAMES_AT_ONCE = 16
 
 
 class DuplicateKeyError(ValueError):
@@ -321,9 +323,14 @@ def _replacements(spark: SparkSession, location: str, staging: str, rows: DataFr
 def _apply_merge(spark: SparkSession, location: str, staging: str) -> None:
     """Put the staged files of a merge in place; those that are gone from the staging folder already are."""
     merge = json.loads(read_small_file(spark, staging + "/merge.json"))
-    for source, target in merge["files"]:
-        if path_exists(spark, f"{staging}/{source}"):
-            put_in_place(spark, f"{staging}/{source}", f"{location.rstrip('/')}/{target.lstrip('/')}")
+
+    def put(pair: tuple[str, str]) -> None:
+        source, target = f"{staging}/{pair[0]}", f"{location.rstrip('/')}/{pair[1].lstrip('/')}"
+        if path_exists(spark, source):
+            put_in_place(spark, source, target)
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(put, merge["files"]))
     if "progress" in merge:
         _record_progress(spark, location, *merge["progress"])
     write_small_file(spark, staging + "/_APPLIED", "")

@@ -73,14 +73,18 @@ class GoldMaintainer:
         write_upsert(updates, self.silver_location, ["primary_key"], ["trade_date"], keep_newer="_ingested_at_utc")
         self.update_bars(spark)
 
-    def note_touched(self, updates: DataFrame) -> None:
-        """Write a journal entry with the groups of the updates and of the stored rows that they replace."""
+    def note_touched(self, updates: DataFrame, keys: DataFrame | None = None) -> None:
+        """Write a journal entry with the groups of the updates and of the stored rows that have one of their keys.
+
+        ``keys`` holds the ``primary_key`` of all rows that will change, if some have no update but are removed.
+        """
         spark = updates.sparkSession
+        keys = updates if keys is None else keys
         groups = updates.select(*GROUP_KEYS)
         if table_exists(spark, self.silver_location):
-            places = key_index(spark, self.silver_location, ["primary_key"], ["trade_date"]).places(updates)
+            places = key_index(spark, self.silver_location, ["primary_key"], ["trade_date"]).places(keys)
             stored = read_silver(spark, self.silver_location, with_date=True).where(in_partitions(["trade_date"], partition_values(places, ["trade_date"])))
-            groups = groups.unionByName(stored.join(updates.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS))
+            groups = groups.unionByName(stored.join(keys.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS))
         groups.distinct().write.parquet(f"{self.journal}/{time.time_ns():020d}-{uuid.uuid4().hex}")
 
     def open_entries(self, spark: SparkSession) -> list[str]:
