@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import odd_texts, sentence, table
-from tickforge.llm import language_id, lm_scoring, quality_classifier, quality_rules
+from tickforge.llm import language_id, lm_scoring, quality_classifier, quality_rules, samples
+from tickforge.llm.samples import texts_of
 
 
 def noisy(rng, n):
@@ -97,14 +98,36 @@ def test_rule_statistics_match_brute_force(spark):
     rng = random.Random(2)
     texts = odd_texts() + [noisy(rng, 70), "a b\n" * 40, "\n".join([" ".join(sentence(rng, 8))] * 3 + ["\x0b", " a", "a"])]
     texts += [" ".join(sentence(rng, rng.randrange(200))) for _ in range(40)]
-    model = quality_rules.fit(table(spark, texts), texts[-40:])
+    trusted = table(spark, texts).where(f"doc_id >= {len(texts) - 40}")
+    model = quality_rules.fit(table(spark, texts), trusted)
     for r in quality_rules.quality_verdicts(table(spark, texts), model).collect():
         n, *_, repeated = expected = statistics(texts[r.doc_id])
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
         assert r.base_failed == (n < 50 or 100 * repeated > 50 * n)
         assert not (r.kept and r.base_failed)
         assert r.doc_id != len(odd_texts()) or not r.kept
-    assert quality_rules.quality_verdicts(table(spark, []), quality_rules.fit(table(spark, []), [])).count() == 0
+    assert quality_rules.quality_verdicts(table(spark, []), quality_rules.fit(table(spark, []), table(spark, []))).count() == 0
+
+
+def test_every_trusted_text_counts_for_the_threshold(spark):
+    rng = random.Random(7)
+    texts = [" ".join(sentence(rng, rng.randint(1, 9))) for _ in range(6_000)] + [noisy(rng, 9) for _ in range(500)]
+    documents = table(spark, texts)
+    trusted = texts_of(documents, spark.range(6_000).toDF("doc_id").unionByName(spark.range(10).toDF("doc_id")))
+    model = quality_rules.fit(documents, trusted)
+    cells = [quality_rules.gram_cells(pa.array(some))[0] for some in (texts[:6_000], texts)]
+    target, raw = (np.bincount(c, minlength=quality_rules.CELLS) + 0.5 for c in cells)
+    assert np.allclose(model.ratio, np.log(target / target.sum()) - np.log(raw / raw.sum()))
+    assert model.least == pytest.approx(np.quantile(model.score(pa.array(texts[:6_000])), quality_rules.TOLERANCE), abs=2e-5)
+
+
+def test_samples_hold_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(samples, "SAMPLE_BYTES", 400_000)
+    texts = ["a" * 300_000, *["b" * 90_000] * 3, *["c"] * 50]
+    got, _ = samples.sample_texts(table(spark, texts), "lang", 40)
+    assert set(got) <= set(texts) and sum(map(len, got)) <= 400_000 and len(got) <= 40
+    got, _, ranks = samples.sample_each(table(spark, texts), "lang", 40, 5)
+    assert set(got) <= set(texts) and sorted(ranks) == list(range(1, len(got) + 1))
 
 
 def test_language_model_losses(spark):

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import annotate, stored
-from tickforge.llm.samples import sample_texts
+from tickforge.llm.samples import sample_texts, sum_over_texts
 from tickforge.llm.words import split_words
 
 TOPICS, TOPIC_CELLS = 8, 256
+#: Texts that the first topics are found in; they are then adjusted to all documents.
 TOPIC_ROWS = 3_000
+#: Vectors are added up as whole numbers of this fraction, so that the order of adding does not matter.
+UNIT = 1 << 20
 #: Tables of cells up to this size are sent to every task; documents are shuffled to larger ones.
 BROADCAST_BYTES = 32 << 20
 #: Share of the corpus's words to keep.
@@ -53,6 +56,19 @@ def learn_topics(texts: list[str], topics: int = TOPICS) -> np.ndarray:
     return centres
 
 
+def adjust_topics(documents: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move every centre to the mean of all documents that are nearest to it."""
+
+    def totals(texts: pa.Array) -> np.ndarray:
+        vectors = topic_vectors(texts)
+        member = np.eye(len(centres))[(vectors @ centres.T).argmax(axis=1)]
+        return (member.T @ np.round(vectors * UNIT)).astype(np.int64).ravel()
+
+    sums = sum_over_texts(documents, totals, centres.size).reshape(centres.shape) / UNIT
+    sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+
 def fit_cells(available: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], total: float, rounds: int = 200) -> np.ndarray:
     """Words to take from each cell, at most those ``available``, so that sums over ``places`` meet ``targets``.
 
@@ -107,6 +123,7 @@ def sample_mixture(documents: DataFrame, columns: list[str], *, key: str = "doc_
     """
     targets = targets or {}
     centres = learn_topics(sample_texts(documents.select("text", F.lit(1).alias("any")), "any", TOPIC_ROWS)[0])
+    centres = adjust_topics(documents, centres)
     sums = _cells(documents, [key], centres).groupBy("source", "lang", "topic").agg(F.sum("n_words").alias("n"))
     cells = stored(sums, "mixture_cells").orderBy(*DIMENSIONS).toArrow()
 

@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import annotate
-from tickforge.llm.samples import count_cells, labelled_texts
+from tickforge.llm.samples import count_cells, texts_of
 from tickforge.llm.words import SPACES, covered, mix, split_words, sum_by_text, text_bytes, window_starts, windows
 
 CELLS = 1 << 16
 GRAM = 4
-#: Labelled good texts that stand for the trusted target at most.
-TRUSTED_ROWS = 5_000
 #: Share of trusted texts that may fall under the threshold.
 TOLERANCE = 0.002
 #: Imagined n-grams of neutral score; they keep short texts from extreme means.
@@ -61,14 +59,16 @@ class TargetRatio:
         return sum_by_text(self.ratio[cells], first) / (np.diff(first) + NEUTRAL)
 
 
-def fit(documents: DataFrame, trusted: list[str]) -> TargetRatio:
-    """Compare ``trusted`` texts with all ``documents``."""
-    texts = pa.array(trusted, pa.string())
-    target = np.bincount(gram_cells(texts)[0], minlength=CELLS) + 0.5
-    raw = count_cells(documents, lambda part: gram_cells(part)[0], CELLS) + 0.5
+def fit(documents: DataFrame, trusted: DataFrame) -> TargetRatio:
+    """Compare the texts of all ``trusted`` documents with those of all ``documents``; without any trusted, all pass.
+
+    The threshold is a quantile of all trusted scores, rounded so that few different ones have to be counted.
+    """
+    target, raw = (count_cells(some, lambda part: gram_cells(part)[0], CELLS) + 0.5 for some in (trusted, documents))
     model = TargetRatio(np.log(target / target.sum()) - np.log(raw / raw.sum()), -np.inf)
-    if len(trusted):
-        model.least = float(np.quantile(model.score(texts), TOLERANCE))
+    scores = annotate(trusted, lambda texts: [model.score(texts)], "score double", keys=[])
+    least = scores.agg(F.percentile(F.round("score", 5), TOLERANCE)).first()[0]
+    model.least = -np.inf if least is None else least
     return model
 
 
@@ -110,4 +110,4 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of every document, and whether it is kept."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0")
-    return quality_verdicts(documents, fit(documents, labelled_texts(documents, good, "quality", TRUSTED_ROWS)[0]))
+    return quality_verdicts(documents, fit(documents, texts_of(documents, good)))

@@ -16,6 +16,7 @@ too, and stands for others only if no equal page has an id.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import struct
 import uuid
@@ -45,9 +46,9 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def encode_record(page_id, url: str | None, payload: bytes, digest: str, refers_to) -> bytes:
-    """One WARC record.  A revisit has no payload but keeps its length and digest."""
-    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+def encode_record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
+    """One WARC record, written at ``date``.  A revisit has no payload but keeps its length and digest."""
+    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
                ("WARC-Target-URI", " ".join((url or "").split())), ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", len(payload))]
     if refers_to is not None:
         headers += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -128,7 +129,11 @@ def frame_sizes(source: pa.NativeFile) -> list[tuple[int, int]]:
 
 
 def write_archive(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as bundles under ``folder``; returns the index of all records."""
+    """Write ``pages`` (``page_id``, ``url``, ``html``) as bundles under ``folder``; returns the index of all records.
+
+    Pages do not say when they were fetched, so all records bear the time of archiving.
+    """
+    date = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     digested = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                             F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
     shared = digested.select("page_id", "digest").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -149,7 +154,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             for row in part.to_pylist():
                 writer = writer or BundleWriter(target, f"{root}/{uuid.uuid4().hex}.warc.zst")
                 digest = payload_digest(row["payload"])
-                writer.add(row["page_id"], encode_record(row["page_id"], row["url"], row["payload"], digest, row["refers_to"]))
+                writer.add(row["page_id"], encode_record(row["page_id"], row["url"], row["payload"], digest, row["refers_to"], date))
             if writer and writer.written >= BUNDLE_BYTES:
                 yield finished(writer)
                 writer = None
