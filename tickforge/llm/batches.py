@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.sources.storage import new_workspace
+from tickforge.sources.storage import saved
 
 CHUNK_BYTES = 1 << 20
 
+#: Steps that start from a stored copy run once and are not repeated when an executor is lost.
+stored = saved
+
 BatchFunction = Callable[[pa.Array], list]
 
 
@@ -73,14 +76,3 @@ def replace_text(docs: DataFrame, change: Callable[[pa.Array], list], text: str
             yield pa.RecordBatch.from_arrays([new if n == text else part.column(n) for n in names], names=names)
 
     return docs.mapInArrow(run, docs.schema)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared working folder and read it back.
-
-    Later steps then start from files that every executor can read: the work before them runs once and
-    is not repeated when an executor is lost.
-    """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
