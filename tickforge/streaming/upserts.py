@@ -19,7 +19,7 @@ from tickforge.plans.gold import gold
 from tickforge.plans.silver import read_silver, silver, with_trade_date
 from tickforge.sources.key_index import key_index
 from tickforge.sources.messages import read_bronze_stream
-from tickforge.sources.storage import list_folders, path_exists, saved, table_exists, write_small_file
+from tickforge.sources.storage import delete_own_path, list_folders, path_exists, saved, table_exists, write_small_file
 from tickforge.sources.tables import in_partitions, partition_values, resume_merges, write_upsert
 
 GROUP_KEYS = ["trade_date", "asset", "currency"]
@@ -63,6 +63,7 @@ class GoldMaintainer:
         self.gold_location = gold_location
         self.config = config
         self.journal = f"{gold_location.rstrip('/')}_journal"
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -85,7 +86,9 @@ class GoldMaintainer:
             places = key_index(spark, self.silver_location, ["primary_key"], ["trade_date"]).places(keys)
             stored = read_silver(spark, self.silver_location, with_date=True).where(in_partitions(["trade_date"], partition_values(places, ["trade_date"])))
             groups = groups.unionByName(stored.join(keys.select("primary_key"), "primary_key", "left_semi").select(*GROUP_KEYS))
-        groups.distinct().write.parquet(f"{self.journal}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+        entry = f"{self.journal}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        groups.distinct().write.parquet(entry)
+        self.written.append(entry)
 
     def open_entries(self, spark: SparkSession) -> list[str]:
         """Complete journal entries whose bars have not been stored yet."""
@@ -113,6 +116,8 @@ class GoldMaintainer:
                      check_unique=False, removed=gone)
         for entry in entries:
             write_small_file(spark, entry + "/_STORED", "")
+            if entry in self.written:  # those of earlier runs stay, marked
+                delete_own_path(spark, entry)
 
 
 def run_merge_stream(
