@@ -152,19 +152,25 @@ def expression_is_true(expr: str) -> Check:
     return Check("expression_is_true", expr, expr=expr)
 
 
-def _failure_measure(check: Check) -> Column:
+def failing(check: Check) -> Column:
+    """Whether a row fails a check of rows or values."""
     if check.kind == "not_null":
-        return F.count_if(F.col(check.column).isNull())
+        return F.col(check.column).isNull()
     if check.kind == "between":
-        return F.count_if(_outside(F.col(check.column), check.low, check.high))
+        return _outside(F.col(check.column), check.low, check.high)
     if check.kind == "expression_is_true":
-        return F.count_if(~F.coalesce(F.expr(check.expr), F.lit(True)))
+        return ~F.coalesce(F.expr(check.expr), F.lit(True))
     if check.kind == "accepted_values":
-        c = F.col(check.column)
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(check.values)), c))
+        return F.col(check.column).isNotNull() & ~F.col(check.column).isin(list(check.values))
     raise ValueError(check.kind)
 
 
+def _failure_measure(check: Check) -> Column:
+    if check.kind == "accepted_values":
+        return F.count_distinct(F.when(failing(check), F.col(check.column)))
+    return F.count_if(failing(check))
+
+
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Report (check, column, failures, status), one row per check, in the order given."""
     spark: SparkSession = df.sparkSession

@@ -13,6 +13,7 @@ from tickforge.functions.timefn import audit_time, from_epoch, to_local, trade_d
 from tickforge.operators import quality as q
 from tickforge.operators.dedup import dedup_latest
 from tickforge.operators.incremental import after_high_water_mark
+from tickforge.operators.stored_checks import check_changed
 from tickforge.plans.gold_jobs import FIRST_RUN_CUTOFF, landed_by
 from tickforge.plans.silver import (
     TICK_COLUMNS,
@@ -142,6 +143,16 @@ def silver_tests(spark: SparkSession, folder: str) -> DataFrame:
     return q.run_checks(read_silver(spark, location), SILVER_CHECKS)
 
 
+def silver_tests_after_refresh(spark: SparkSession, folder: str, cutoff: _dt.datetime = FIRST_RUN_CUTOFF) -> DataFrame:
+    """Test silver when it is first built, merge in later landings, then test only the trade dates that changed."""
+    location = new_workspace(spark, "silver_tests_after_refresh") + "/silver"
+    bronze = read_bronze(spark, folder)
+    refresh_silver(spark, landed_by(bronze, cutoff), location, full=True)
+    check_changed(spark, location, SILVER_CHECKS, "trade_date", key="primary_key")
+    changed = refresh_silver(spark, bronze, location)
+    return check_changed(spark, location, SILVER_CHECKS, "trade_date", changed, key="primary_key")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 LATEST_BRONZE_COPIES_SQL = """
