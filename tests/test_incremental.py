@@ -112,3 +112,19 @@ def test_rerun_changes_nothing_but_audit_time(spark, sf0001, scratch):
     gold_after = sorted((tuple(r) for r in read_gold(spark, gold_loc).select(*gold_cols).collect()), key=repr)
     assert len(gold_after) == len(gold_before)
     assert all(all(same_value(x, y) for x, y in zip(a, b)) for a, b in zip(gold_after, gold_before))
+
+
+def test_refresh_reads_only_new_landing_days(spark, sf0001, scratch):
+    from tickforge.plans.gold_jobs import landed_by
+    from tickforge.plans.silver import new_rows, refresh_silver
+    from tickforge.sources.feed import stored_by_landing_day
+
+    bronze = read_bronze(spark, sf0001)
+    by_day = stored_by_landing_day(bronze, scratch + "/bronze")
+    refresh_silver(spark, landed_by(by_day, CUTOFF.replace(tzinfo=dt.timezone.utc)), scratch + "/silver", full=True)
+    fresh = new_rows(spark, by_day, scratch + "/silver")
+    filters = fresh._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "_landing_day" in filters and ">=" in filters
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(by_day.select(*bronze.columns)) == rows(bronze)
+    assert rows(fresh) == rows(new_rows(spark, bronze, scratch + "/silver"))
