@@ -128,3 +128,13 @@ def test_refresh_reads_only_new_landing_days(spark, sf0001, scratch):
     rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert rows(by_day.select(*bronze.columns)) == rows(bronze)
     assert rows(fresh) == rows(new_rows(spark, bronze, scratch + "/silver"))
+
+
+def test_silver_from_bronze_that_is_parsed_once(spark, odd):
+    from tickforge.plans.silver import parsed_bronze, silver
+
+    bronze = read_bronze(spark, odd)
+    parsed = parsed_bronze(bronze)
+    assert "from_json" not in silver(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    rows = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert rows(silver(parsed)) == rows(silver(bronze))
